@@ -33,9 +33,7 @@ def first_seq_per_identity(cleaned: DataFrame, seq: str = "record_seq") -> DataF
 
 def record_identity(cleaned: DataFrame, seq: str = "record_seq") -> DataFrame:
     """Every cleaned row labelled with ``identity_id``, the smallest sequence of its identity."""
-    rows = with_identity(cleaned).select(seq, IDENTITY)
-    return (rows.join(first_seq_per_identity(cleaned, seq), IDENTITY)
-            .select(seq, "identity_id"))
+    return label_identities(cleaned, (), seq)
 
 
 def dedup_keep_first(cleaned: DataFrame, seq: str = "record_seq") -> DataFrame:
@@ -52,26 +50,33 @@ def dedup_keep_first(cleaned: DataFrame, seq: str = "record_seq") -> DataFrame:
     return first.select(*[cols[c].alias(c) for c in cleaned.columns])
 
 
-def duplicate_records(cleaned: DataFrame, seq: str = "record_seq",
-                      extra=("source_file",)) -> DataFrame:
-    """Every occurrence but the first of each identity: n copies give n-1 rows.
+def label_identities(cleaned: DataFrame, keep=(), seq: str = "record_seq") -> DataFrame:
+    """Cleaned rows (``seq`` plus ``keep`` columns) with ``identity_id`` attached."""
+    rows = with_identity(cleaned).select(seq, *keep, IDENTITY)
+    return (rows.join(first_seq_per_identity(cleaned, seq), IDENTITY)
+            .select(seq, *keep, "identity_id"))
+
 
-    Later rows pass straight through the join.  Exact copies of the first row are
-    counted per (identity, sequence) and all but one are re-emitted, so no window has
-    to order a whole identity group.
+def duplicates_from_labelled(labelled: DataFrame, seq: str = "record_seq",
+                             extra=("source_file",)) -> DataFrame:
+    """n copies of an identity give n-1 rows: every row but one with the smallest sequence.
+
+    Rows are counted per (sequence, identity) in one small aggregation, and each
+    group is re-emitted ``count - 1`` times for the first sequence of an identity and
+    ``count`` times otherwise, so no window has to order a whole identity group.
     """
-    labelled = (with_identity(cleaned).select(seq, *extra, IDENTITY)
-                .join(first_seq_per_identity(cleaned, seq), IDENTITY)
-                .drop(IDENTITY))
-    later = (labelled.filter(F.col(seq) > F.col("identity_id"))
-             .select(seq, *extra, F.col("identity_id").alias("first_record_seq")))
-    repeats = (labelled.filter(F.col(seq) == F.col("identity_id"))
-               .groupBy(seq, *extra, "identity_id").count()
-               .filter(F.col("count") > 1)
-               .select(seq, *extra, F.col("identity_id").alias("first_record_seq"),
-                       F.explode(F.sequence(F.lit(2), F.col("count").cast("int"))).alias("_n"))
-               .drop("_n"))
-    return later.unionByName(repeats)
+    counted = labelled.groupBy(seq, *extra, "identity_id").agg(F.count(F.lit(1)).alias("_n"))
+    emit = F.col("_n") - F.when(F.col(seq) == F.col("identity_id"), 1).otherwise(0)
+    return (counted.filter(emit > 0)
+            .select(seq, *extra, F.col("identity_id").alias("first_record_seq"),
+                    F.explode(F.sequence(F.lit(1), emit.cast("int"))).alias("_k"))
+            .drop("_k"))
+
+
+def duplicate_records(cleaned: DataFrame, seq: str = "record_seq",
+                      extra=("source_file",)) -> DataFrame:
+    """Every occurrence but the first of each identity: n copies give n-1 rows."""
+    return duplicates_from_labelled(label_identities(cleaned, extra, seq), seq, extra)
 
 
 def duplicate_group_sizes(cleaned: DataFrame, seq: str = "record_seq") -> DataFrame:

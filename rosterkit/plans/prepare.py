@@ -1,13 +1,15 @@
 """Whole preparation jobs: validate, clean, deduplicate, mask, number and store.
 
-Data flow of the typed-record job (one shuffle for deduplication, one range shuffle to
-number the unique rows, and a join shuffle for the duplicates table):
-
-    person_records --validate--> rejected (quarantine table)
-                   \\--valid--> clean --group by identity, min(record_seq)--> unique
-                                                     \\--join back--> duplicates table
-    unique --range partition + checkpoint--> dense ids --mask--> stored table version
-    stored table --> profile table, stage counts
+Data flow of the typed-record job.  The wide records are scanned three times: once,
+column-pruned, for the quarantine, and twice in one job that labels every cleaned row
+with its identity (a hash aggregate of the identity's first sequence joined back).
+Everything after that reads the narrow labelled table:
+
+    person_records --rule check--> rejected (quarantine table)
+                   \--valid, clean--> identity labels (narrow staging table)
+    identity labels --count per sequence--> duplicates table
+                    \--first rows--> range partition + checkpoint --> dense ids
+                                   --> mask --> stored table version --> profile, counts
 """
 
 from __future__ import annotations
@@ -17,7 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.operators.identity import IDENTITY, duplicate_records, first_seq_per_identity
+from rosterkit.operators.identity import (
+    IDENTITY,
+    duplicates_from_labelled,
+    first_seq_per_identity,
+    label_identities,
+)
 from rosterkit.operators.numbering import assign_dense_ids
 from rosterkit.operators.profile import profile_records
 from rosterkit.operators.records import anonymized_columns, clean, rejected_records, validate_records
@@ -92,19 +99,27 @@ def prepare_persons_from_records(records: DataFrame, out_dir: str, as_of=None,
                                  max_records_per_file: int | None = None) -> PreparedTables:
     """Run the typed-record job and write every table under ``out_dir``.
 
-    Tables: ``rejected`` (quarantine with reason), ``duplicates`` (later copies),
-    ``persons`` (a new version of the stored table), ``persons_profile`` (the profile of
-    that version, under the same version name) and ``stage_counts``.  Counts come from the written tables, so a
+    Tables: ``rejected`` (quarantine with reason), ``_identities`` (every cleaned row's
+    identity, narrow), ``duplicates`` (later copies), ``persons`` (a new version of the
+    stored table), ``persons_profile`` (the profile of that version, under the same
+    version name) and ``stage_counts``.  Counts come from the written tables, so a
     recomputed task can never count a row twice.
     """
     spark = records.sparkSession
     out = out_dir.rstrip("/")
     rejected_path = write_table(rejected_records(records), f"{out}/rejected")
-    cleaned = clean(validate_records(records))
-    duplicates_path = write_table(duplicate_records(cleaned), f"{out}/duplicates")
-    stored = stored_rows_from_records(records, as_of, start_id, token)
+    cleaned = clean(validate_records(records)).withColumns(
+        {"city": F.col("address.city"), "country": F.col("address.country")})
+    stored_inputs = ["email", "birthday", "city", "country"]
+    labelled_path = write_table(
+        label_identities(cleaned, ["source_file", *stored_inputs]), f"{out}/_identities")
+    labelled = spark.read.parquet(labelled_path)
+    duplicates_path = write_table(duplicates_from_labelled(labelled), f"{out}/duplicates")
+    unique = (labelled.filter(F.col("record_seq") == F.col("identity_id"))
+              .select("record_seq", *stored_inputs).distinct())
+    numbered = assign_dense_ids(unique, ["record_seq"], start_id)
     version = new_version()
-    stored_path = write_version(stored, f"{out}/persons", version,
+    stored_path = write_version(_stored_select(numbered, as_of, token), f"{out}/persons", version,
                                 max_records_per_file=max_records_per_file)
     stored_back = spark.read.schema(PERSONS).parquet(stored_path)
     profile_path = write_version(profile_records(stored_back), f"{out}/persons_profile", version)
