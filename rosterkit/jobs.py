@@ -25,6 +25,10 @@ from rosterkit.session import work_path
 from rosterkit.sources import responses as resp
 from rosterkit.sources.sinks import write_table
 from rosterkit.sources.tables import read_table
+from rosterkit.streaming import dedup as stream_dedup
+from rosterkit.streaming import fetch_progress as stream_fetch
+from rosterkit.streaming import prepare as stream_prepare
+from rosterkit.streaming import provider_counts as stream_counts
 
 AS_OF_CONF = "rosterkit.asOf"
 
@@ -370,3 +374,36 @@ def resume_stopped_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_fetch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return fetch.run_summary(_runs(spark, base_dir), _responses(spark, base_dir))
+
+
+# ---- streaming ----------------------------------------------------------------------
+# Each runs its stream over everything that has landed (available-now trigger) with a
+# checkpoint under the work folder, then returns the sink's current table.
+
+
+def stream_provider_country_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_provider_country_counts")
+    stream_counts.start(spark, base_dir, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return stream_counts.result(spark, f"{root}/result")
+
+
+def stream_fetch_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_fetch_progress")
+    stream_fetch.start(spark, base_dir, _runs(spark, base_dir), f"{root}/result",
+                       f"{root}/checkpoint").awaitTermination()
+    return stream_fetch.result(spark, f"{root}/result")
+
+
+def stream_dedup_person_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_dedup_person_records")
+    stream_dedup.start(spark, base_dir, f"{root}/changes", f"{root}/checkpoint").awaitTermination()
+    return stream_dedup.result(spark, f"{root}/changes")
+
+
+def stream_prepare_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_prepare_persons")
+    as_of = run_date(spark, _responses(spark, base_dir), "fetched_at")
+    stream_prepare.start(spark, base_dir, f"{root}/tables", f"{root}/checkpoint",
+                         as_of=as_of).awaitTermination()
+    stream_prepare.rebuild_stored(spark, f"{root}/tables", as_of)
+    return stream_prepare.result(spark, f"{root}/tables")

@@ -47,7 +47,7 @@ class PreparedTables:
     stage_counts: DataFrame
 
 
-def _stored_select(numbered: DataFrame, as_of, token: str) -> DataFrame:
+def stored_select(numbered: DataFrame, as_of, token: str) -> DataFrame:
     cols = anonymized_columns(F.col("email"), F.col("city"), F.col("country"),
                               F.col("birthday"), as_of, token)
     return numbered.select(F.col("id").cast("long").alias("id"), *cols).select(*STORED_COLUMNS)
@@ -71,7 +71,7 @@ def numbered_unique_records(records: DataFrame, start_id: int = 1) -> DataFrame:
 def stored_rows_from_records(records: DataFrame, as_of=None, start_id: int = 1,
                              token: str = MASK_TOKEN) -> DataFrame:
     """The masked, numbered rows of the stored table built from typed records."""
-    return _stored_select(numbered_unique_records(records, start_id), as_of, token)
+    return stored_select(numbered_unique_records(records, start_id), as_of, token)
 
 
 def stage_counts(records: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def prepare_persons_from_records(records: DataFrame, out_dir: str, as_of=None,
               .select("record_seq", *stored_inputs).distinct())
     numbered = assign_dense_ids(unique, ["record_seq"], start_id)
     version = new_version()
-    stored_path = write_version(_stored_select(numbered, as_of, token), f"{out}/persons", version,
+    stored_path = write_version(stored_select(numbered, as_of, token), f"{out}/persons", version,
                                 max_records_per_file=max_records_per_file)
     stored_back = spark.read.schema(PERSONS).parquet(stored_path)
     profile_path = write_version(profile_records(stored_back), f"{out}/persons_profile", version)
@@ -154,7 +154,7 @@ def unique_response_rows(parsed: DataFrame) -> DataFrame:
 def stored_rows_from_responses(responses: DataFrame, as_of=None, start_id: int = 1,
                                token: str = MASK_TOKEN) -> DataFrame:
     unique = unique_response_rows(response_record_rows(responses))
-    return _stored_select(assign_dense_ids(unique, RESPONSE_ORDER, start_id), as_of, token)
+    return stored_select(assign_dense_ids(unique, RESPONSE_ORDER, start_id), as_of, token)
 
 
 def response_duplicates(parsed: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def prepare_persons_from_responses(responses: DataFrame, out_dir: str, as_of=Non
         f"{out}/rejected")
     duplicates_path = write_table(response_duplicates(parsed), f"{out}/duplicates")
     unique = unique_response_rows(parsed)
-    stored = _stored_select(assign_dense_ids(unique, RESPONSE_ORDER, start_id), as_of, token)
+    stored = stored_select(assign_dense_ids(unique, RESPONSE_ORDER, start_id), as_of, token)
     version = new_version()
     stored_path = write_version(stored, f"{out}/persons", version)
     stored_back = spark.read.schema(PERSONS).parquet(stored_path)
