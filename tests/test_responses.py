@@ -2,9 +2,14 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from rosterkit.plans.prepare import response_record_rows, stored_rows_from_responses
 from rosterkit.sources import responses as resp
-from tests.rows import responses_df, response
+from rosterkit.sources.tables import read_table
+from tests.conftest import data_root
+from tests.rows import response, responses_df
 
 
 def rec(i, **kw):
@@ -95,3 +100,30 @@ def test_response_job_dedups_after_cleaning_in_response_order(spark):
     assert [r.email for r in stored] == ["****@mail.example"] * 3
     assert [r.id for r in stored] == [1, 2, 3]
     assert all(r.age_group == "[30-39]" and r.firstname == "****" for r in stored)
+
+
+def _python_kind(text):
+    if text is None:
+        return "not_json"
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return "not_json"
+    if not isinstance(value, dict):
+        return "not_object"
+    if not isinstance(value.get("data"), list):
+        return "no_data"
+    return "ok"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "sf0.1"])
+def test_body_kinds_match_python_json(spark, dataset):
+    rs = read_table(spark, f"{data_root()}/{dataset}", "api_responses")
+    rows = rs.filter("status_code = 200").select("response_id", "body").collect()
+    want = {r.response_id: _python_kind(r.body) for r in rows}
+    got = {r.response_id: r.reason for r in resp.malformed_responses(rs).collect()}
+    assert got == {k: v for k, v in want.items() if v != "ok"}
+    counts = {r.response_id: r.n for r in resp.json_envelope_unnest(rs)
+              .groupBy("response_id").agg(F.count("*").alias("n")).collect()}
+    assert counts == {r.response_id: len(json.loads(r.body)["data"]) for r in rows
+                      if want[r.response_id] == "ok" and json.loads(r.body)["data"]}
