@@ -234,6 +234,16 @@ SMALL_SEGMENT_GROUPS = """
 SELECT city, country, age_group, email_provider, count(*) AS members
 FROM persons GROUP BY city, country, age_group, email_provider HAVING count(*) < 5"""
 
+_SPELLINGS = """
+SELECT value_key, spelling, users, spellings FROM (
+  SELECT lower(trim({c}, ' ')) AS value_key, {c} AS spelling, count(*) AS users,
+         count(*) OVER (PARTITION BY lower(trim({c}, ' '))) AS spellings
+  FROM persons WHERE {c} IS NOT NULL GROUP BY {c})
+WHERE spellings > 1"""
+
+COUNTRY_SPELLING_VARIANTS = _SPELLINGS.format(c="country")
+PROVIDER_SPELLING_VARIANTS = _SPELLINGS.format(c="email_provider")
+
 PROVIDER_SEGMENT_FILTER = """
 SELECT id, country, age_group, email_provider FROM persons WHERE email_provider = 'gmail.com'"""
 

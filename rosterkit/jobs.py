@@ -258,6 +258,14 @@ def small_segment_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.small_segment_groups(_persons(spark, base_dir))
 
 
+def country_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.spelling_variants(_persons(spark, base_dir), "country")
+
+
+def provider_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.spelling_variants(_persons(spark, base_dir), "email_provider")
+
+
 # ---- reports ------------------------------------------------------------------------
 
 def provider_segment_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,6 +366,22 @@ def duplicate_key_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return resp.duplicate_key_records(_responses(spark, base_dir))
 
 
+def response_reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the distinct successful responses per run and first broken rule."""
+    parsed = prepare.response_record_rows(_responses(spark, base_dir))
+    return (parsed.select("run_id", "response_id", "position",
+                          F.coalesce("reject_reason", F.lit("valid")).alias("reason"))
+            .groupBy("run_id", "reason")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct("response_id").alias("responses")))
+
+
+def response_duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Later copies among kept response records, with the position of the first copy."""
+    parsed = prepare.response_record_rows(_responses(spark, base_dir))
+    return prepare.response_duplicates(parsed)
+
+
 # ---- fetch runs -----------------------------------------------------------------------
 
 def fetch_run_chunk_plan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.functions.masking import age_label_ok
@@ -29,3 +29,18 @@ def small_segment_groups(persons: DataFrame, k: int = 5) -> DataFrame:
     """Quasi-identifier groups with fewer than ``k`` rows (NULL is a group value)."""
     return (persons.groupBy(*QUASI_IDENTIFIERS).agg(F.count(F.lit(1)).alias("members"))
             .filter(F.col("members") < k))
+
+
+def spelling_variants(persons: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that differ only in letter case or surrounding spaces.
+
+    Segment reports match text exactly, so 'Germany', 'Germany ' and 'GERMANY' are
+    different segments; this lists every spelling of such a value with its rows.
+    Counting happens per exact value first, so the window only sees aggregated rows.
+    """
+    per_value = (persons.filter(F.col(column).isNotNull()).groupBy(column)
+                 .agg(F.count(F.lit(1)).alias("users")))
+    keyed = per_value.withColumn("value_key", F.lower(F.trim(F.col(column))))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("value_key"))
+    return (keyed.withColumn("spellings", spellings).filter(F.col("spellings") > 1)
+            .select("value_key", F.col(column).alias("spelling"), "users", "spellings"))

@@ -38,14 +38,21 @@ def segment_preaggregate(persons: DataFrame, provider: str = DEFAULT_PROVIDER) -
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def _provider_counts_by(pre: DataFrame, column: str) -> DataFrame:
+    # The provider condition sits inside the aggregate rather than in a filter, so the
+    # optimizer cannot push it below the shared pre-aggregate: every branch of a report
+    # then reads the same pre-aggregate and its shuffle is reused instead of rescanned.
+    return (pre.groupBy(column)
+            .agg(F.sum(F.when(F.col("is_provider"), F.col("n"))).cast("long").alias("users"))
+            .filter(F.col("users").isNotNull()))
+
+
 def country_counts_from(pre: DataFrame) -> DataFrame:
-    return (pre.filter("is_provider").groupBy("country")
-            .agg(F.sum("n").cast("long").alias("users")))
+    return _provider_counts_by(pre, "country")
 
 
 def age_counts_from(pre: DataFrame) -> DataFrame:
-    return (pre.filter("is_provider").groupBy("age_group")
-            .agg(F.sum("n").cast("long").alias("users")))
+    return _provider_counts_by(pre, "age_group")
 
 
 def rank_countries(counts: DataFrame, top: int, partition_by=()) -> DataFrame:

@@ -75,10 +75,19 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         F.coalesce(F.col("_kind") == 0, F.lit(False)).alias("succeeded"))
 
 
-def distinct_ok_responses(responses: DataFrame) -> DataFrame:
-    """Status-200 responses, one landed copy each, with their body."""
+def distinct_ok_responses(responses: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Status-200 responses, one landed copy each, with their body.
+
+    The bodies are hash-partitioned by response id into a fixed number of partitions
+    (the session's shuffle partitions unless given); the de-duplication reuses that
+    partitioning, and parsing, the expensive part, is spread over all of them instead
+    of being coalesced into a few partitions because the bodies are few but large.
+    """
+    spark = responses.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (responses.filter(F.col("status_code") == 200)
             .select("response_id", "run_id", "chunk_no", "fetched_at", "body")
+            .repartition(n, "response_id")
             .dropDuplicates(["response_id"]))
 
 

@@ -42,6 +42,8 @@ CASES = {
     "column_value_profile": sql.COLUMN_VALUE_PROFILE,
     "masked_output_audit": sql.MASKED_OUTPUT_AUDIT,
     "small_segment_groups": sql.SMALL_SEGMENT_GROUPS,
+    "country_spelling_variants": sql.COUNTRY_SPELLING_VARIANTS,
+    "provider_spelling_variants": sql.PROVIDER_SPELLING_VARIANTS,
     "provider_segment_filter": sql.PROVIDER_SEGMENT_FILTER,
     "report_segment_share": sql.REPORT_SEGMENT_SHARE,
     "report_senior_count": sql.REPORT_SENIOR_COUNT,
