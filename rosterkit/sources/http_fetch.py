@@ -65,28 +65,36 @@ def response_id(run_id: int, chunk_no: int, attempt: int, fetched_at: dt.datetim
     return (millis << 22) | low
 
 
+def fetch_attempts(transport, policy: RetryPolicy, url: str, run_id: int, chunk_no: int,
+                   quantity: int, sleep=time.sleep):
+    """Request one chunk until it succeeds or retries run out; yield every attempt as a row."""
+    for attempt in range(1, policy.retries + 2):
+        if attempt > 1:
+            sleep(policy.delay(attempt))
+        try:
+            status, body = transport.get(url, {"_quantity": int(quantity)}, policy.timeout)
+        except Exception:
+            status, body = 504, None
+        now = dt.datetime.now(dt.timezone.utc)
+        yield {"response_id": response_id(run_id, chunk_no, attempt, now), "run_id": run_id,
+               "chunk_no": chunk_no, "attempt": attempt, "requested_quantity": quantity,
+               "status_code": status, "fetched_at": now, "body": body}
+        if status not in policy.retry_statuses:
+            return
+
+
 def _fetch_partition(transport, policy: RetryPolicy, sleep):
+    columns = [f.name for f in API_RESPONSES.fields]
+
     def run(batches):
         for plan in batches:
             out = []
             for row in plan.itertuples(index=False):
-                for attempt in range(1, policy.retries + 2):
-                    if attempt > 1:
-                        sleep(policy.delay(attempt))
-                    try:
-                        status, body = transport.get(row.api_url, {"_quantity": int(row.quantity)},
-                                                     policy.timeout)
-                    except Exception:
-                        status, body = 504, None
-                    now = dt.datetime.now(dt.timezone.utc)
-                    out.append({"response_id": response_id(row.run_id, row.chunk_no, attempt, now),
-                                "run_id": row.run_id, "chunk_no": row.chunk_no,
-                                "attempt": attempt, "requested_quantity": row.quantity,
-                                "status_code": status, "fetched_at": pd.Timestamp(now),
-                                "body": body})
-                    if status not in policy.retry_statuses:
-                        break
-            yield pd.DataFrame(out, columns=[f.name for f in API_RESPONSES.fields])
+                out.extend(fetch_attempts(transport, policy, row.api_url, row.run_id,
+                                          row.chunk_no, row.quantity, sleep))
+            frame = pd.DataFrame(out, columns=columns)
+            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
+            yield frame
     return run
 
 

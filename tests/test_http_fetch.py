@@ -65,3 +65,26 @@ def test_resume_fetches_only_missing_chunks(spark):
     assert all(r.succeeded for r in chunk_status(runs, after).collect())
     resume(runs, after, land, FlakyApi(), policy, sleep=lambda s: None)
     assert read_landed(spark, land).count() == before + 1
+
+
+class SteadyApi:
+    """Made-up API for the test: always answers with the requested number of records."""
+
+    def get(self, url, params, timeout):
+        q = params["_quantity"]
+        return 200, json.dumps({"status": "OK", "data": [{"id": i + 1} for i in range(q)]})
+
+
+def test_person_api_data_source(spark):
+    from rosterkit.sources.person_api import register
+
+    register(spark)
+    df = (spark.read.format("person_api")
+          .option("url", "http://api.invalid/p").option("total_quantity", 2500)
+          .option("chunk_size", 1000).option("run_id", 7).option("max_partitions", 2)
+          .option("transport", "tests.test_http_fetch:SteadyApi").load())
+    rows = sorted(df.collect(), key=lambda r: r.chunk_no)
+    assert [(r.run_id, r.chunk_no, r.requested_quantity, r.status_code) for r in rows] == [
+        (7, 0, 1000, 200), (7, 1, 1000, 200), (7, 2, 500, 200)]
+    assert [len(json.loads(r.body)["data"]) for r in rows] == [1000, 1000, 500]
+    assert df.rdd.getNumPartitions() == 2
