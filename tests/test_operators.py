@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from rosterkit.operators import fetch, identity, report
 from rosterkit.operators.components import connected_components
 from rosterkit.operators.matching import match_clusters
@@ -188,3 +190,40 @@ def test_segment_share_denominator_is_all_users(spark):
     row = report.segment_share(persons_df(spark, rows)).first()
     assert (row.total_users, row.segment_users, row.segment_percentage,
             row.other_percentage) == (4, 1, 25.0, 75.0)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_match_clusters_on_data_match_union_find(spark, dataset):
+    from rosterkit import jobs
+    from rosterkit.sources.tables import read_table
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/{dataset}"
+    unique = identity.dedup_keep_first(clean_records(read_table(spark, base, "person_records")))
+    nodes = [(r.record_seq, r.email, r.phone) for r in unique.collect()]
+    index = {seq: i for i, (seq, _, _) in enumerate(nodes)}
+    parent = list(range(len(nodes)))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_by = {}
+    for seq, email, phone in nodes:
+        for key in [("e", email), ("p", phone)]:
+            if key[1] is None or (key[0] == "p" and key[1] == ""):
+                continue
+            if key in first_by:
+                a, b = find(index[seq]), find(index[first_by[key]])
+                parent[max(a, b)] = min(a, b)
+            else:
+                first_by[key] = seq
+    smallest = {}
+    for seq, _, _ in nodes:
+        root = find(index[seq])
+        smallest[root] = min(smallest.get(root, seq), seq)
+    want = {seq: smallest[find(index[seq])] for seq, _, _ in nodes}
+    got = {r.record_seq: r.cluster_id for r in jobs.person_match_clusters(spark, base).collect()}
+    assert got == want
