@@ -5,6 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) converge in O(log^2 n) rounds to
 forest of stars, each centred on the smallest node of its component.  Every round is a
 few aggregations and joins over the edge list; no group of neighbours is ever
 collected into one row, and lineage is cut with a reliable checkpoint every round.
+Rounds stop as soon as the edges form a star forest, which is checked directly, so
+input that is already a forest of stars needs no round at all.
 """
 
 from __future__ import annotations
@@ -37,6 +39,20 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centre))
 
 
+def is_star_forest(e: DataFrame) -> bool:
+    """TRUE iff every component of the (hi, lo) edges is a star centred on its smallest node.
+
+    That holds exactly when no node is the larger end of two edges and no node is both
+    a larger and a smaller end; one aggregation over the edge ends decides it.
+    """
+    ends = e.select(F.col("hi").alias("n"), F.lit(1).alias("as_hi")).unionByName(
+        e.select(F.col("lo").alias("n"), F.lit(0).alias("as_hi")))
+    per_node = ends.groupBy("n").agg(F.sum("as_hi").alias("his"),
+                                     F.count_if(F.col("as_hi") == 0).alias("los"))
+    broken = per_node.filter((F.col("his") > 1) | ((F.col("his") > 0) & (F.col("los") > 0)))
+    return broken.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          src: str = "src", dst: str = "dst",
                          component: str = "component") -> DataFrame:
@@ -48,12 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     checkpoint_dir(nodes.sparkSession)
     e = _canonical(edges.select(F.col(src).cast("long").alias("a"),
                                 F.col(dst).cast("long").alias("b"))).checkpoint(eager=True)
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+    while not is_star_forest(e):
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     labelled = nodes.select(F.col(node).cast("long").alias("_n")).join(
         e.select(F.col("hi").alias("_n"), F.col("lo").alias("_c")), "_n", "left")
     return labelled.select(F.col("_n").alias(node),

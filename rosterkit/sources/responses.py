@@ -112,10 +112,16 @@ def malformed_responses(responses: DataFrame) -> DataFrame:
 
 
 def quarantined_bodies(responses: DataFrame) -> DataFrame:
-    """The bodies behind ``malformed_responses``, one copy each, for the quarantine table."""
-    ok = distinct_ok_responses(responses)
-    return (ok.withColumn("reason", body_kind("body")).filter(F.col("reason") != OK)
-            .select("response_id", "run_id", "chunk_no", "fetched_at", "reason", "body"))
+    """The bodies behind ``malformed_responses``, one copy each, for the quarantine table.
+
+    Bodies are classified where they are read, so only the (rare) malformed ones are
+    shuffled to drop landed copies.
+    """
+    bad = (responses.filter(F.col("status_code") == 200)
+           .select("response_id", "run_id", "chunk_no", "fetched_at",
+                   body_kind("body").alias("reason"), "body")
+           .filter(F.col("reason") != OK))
+    return bad.dropDuplicates(["response_id"])
 
 
 def short_responses(responses: DataFrame) -> DataFrame:
