@@ -88,3 +88,34 @@ def test_person_api_data_source(spark):
         (7, 0, 1000, 200), (7, 1, 1000, 200), (7, 2, 500, 200)]
     assert [len(json.loads(r.body)["data"]) for r in rows] == [1000, 1000, 500]
     assert df.rdd.getNumPartitions() == 2
+
+
+class PeopleApi:
+    """Made-up API for the test: two people per request, the second always a repeat."""
+
+    def get(self, url, params, timeout):
+        people = [{"id": 1, "firstname": "ann", "lastname": "LEE", "email": "Ann@Mail.example",
+                   "birthday": "1980-5-1", "phone": "+1 2",
+                   "address": {"street": "s", "city": "c", "country": "Germany"}},
+                  {"id": 2, "firstname": "ann", "lastname": "LEE", "email": "ann@mail.example",
+                   "birthday": "1980-5-1", "phone": "12",
+                   "address": {"street": "s", "city": "c", "country": "Germany"}}]
+        return 200, json.dumps({"status": "OK", "data": people[:params["_quantity"]]})
+
+
+def test_process_pipeline_lands_then_prepares(spark):
+    from rosterkit.plans.pipeline import process_pipeline
+
+    runs = spark.createDataFrame([(1, "http://api.invalid/p", 4, 2)],
+                                 "run_id long, api_url string, total_quantity int, chunk_size int")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = process_pipeline(runs, land, f"{out}/tables", PeopleApi(), as_of="2024-06-30",
+                              sleep=lambda s: None)
+    assert read_landed(spark, land).count() == 2
+    stored = result.stored.collect()
+    assert [(r.id, r.email, r.age_group, r.country) for r in stored] == [
+        (1, "****@mail.example", "[40-49]", "Germany")]
+    counts = result.stage_counts.first()
+    assert (counts.fetched, counts.valid, counts.cleaned, counts.duplicates, counts.stored) == (
+        4, 4, 4, 3, 1)
