@@ -134,8 +134,9 @@ def segment_share(persons: DataFrame, provider: str = DEFAULT_PROVIDER,
 def senior_count(persons: DataFrame, provider: str = DEFAULT_PROVIDER, min_age: int = 60,
                  two_digit_age_start: bool = False) -> DataFrame:
     start = age_start("age_group", two_digit_age_start)
-    senior = is_provider(provider) & F.coalesce(start >= F.lit(min_age), F.lit(False))
-    return persons.agg(F.count_if(senior).alias("senior_users"))
+    senior = F.coalesce(start >= F.lit(min_age), F.lit(False))
+    return (persons.filter(F.col("email_provider") == F.lit(provider))
+            .agg(F.count_if(senior).alias("senior_users")))
 
 
 def segment_summary_from(pre: DataFrame, country: str = DEFAULT_COUNTRY, min_age: int = 60,

@@ -32,7 +32,7 @@ from rosterkit.operators.response_records import RESPONSE_ORDER, parse_records
 from rosterkit.functions.validation import record_valid
 from rosterkit.schema import MASK_TOKEN, PERSONS, STORED_COLUMNS
 from rosterkit.sources.responses import envelope_records, quarantined_bodies
-from rosterkit.sources.sinks import new_version, read_current, write_table, write_version
+from rosterkit.sources.sinks import new_version, read_current, write_version
 
 
 @dataclass
@@ -99,26 +99,28 @@ def prepare_persons_from_records(records: DataFrame, out_dir: str, as_of=None,
                                  max_records_per_file: int | None = None) -> PreparedTables:
     """Run the typed-record job and write every table under ``out_dir``.
 
-    Tables: ``rejected`` (quarantine with reason), ``_identities`` (every cleaned row's
-    identity, narrow), ``duplicates`` (later copies), ``persons`` (a new version of the
-    stored table), ``persons_profile`` (the profile of that version, under the same
-    version name) and ``stage_counts``.  Counts come from the written tables, so a
-    recomputed task can never count a row twice.
+    Tables, each written as a new version named by this run: ``rejected`` (quarantine
+    with reason), ``_identities`` (every cleaned row's identity, narrow), ``duplicates``
+    (later copies), ``persons`` (the stored table), ``persons_profile`` and
+    ``stage_counts``.  Re-running into the same folder adds versions and never deletes
+    one.  Counts come from the written tables, so a recomputed task can never count a
+    row twice.
     """
     spark = records.sparkSession
     out = out_dir.rstrip("/")
-    rejected_path = write_table(rejected_records(records), f"{out}/rejected")
+    version = new_version()
+    rejected_path = write_version(rejected_records(records), f"{out}/rejected", version)
     cleaned = clean(validate_records(records)).withColumns(
         {"city": F.col("address.city"), "country": F.col("address.country")})
     stored_inputs = ["email", "birthday", "city", "country"]
-    labelled_path = write_table(
-        label_identities(cleaned, ["source_file", *stored_inputs]), f"{out}/_identities")
+    labelled_path = write_version(
+        label_identities(cleaned, ["source_file", *stored_inputs]), f"{out}/_identities", version)
     labelled = spark.read.parquet(labelled_path)
-    duplicates_path = write_table(duplicates_from_labelled(labelled), f"{out}/duplicates")
+    duplicates_path = write_version(duplicates_from_labelled(labelled), f"{out}/duplicates",
+                                    version)
     unique = (labelled.filter(F.col("record_seq") == F.col("identity_id"))
               .select("record_seq", *stored_inputs).distinct())
     numbered = assign_dense_ids(unique, ["record_seq"], start_id)
-    version = new_version()
     stored_path = write_version(stored_select(numbered, as_of, token), f"{out}/persons", version,
                                 max_records_per_file=max_records_per_file)
     stored_back = spark.read.schema(PERSONS).parquet(stored_path)
@@ -131,7 +133,7 @@ def prepare_persons_from_records(records: DataFrame, out_dir: str, as_of=None,
     counts = spark.createDataFrame(
         [(fetched, fetched - rejected_n, fetched - rejected_n, stored_n)],
         "fetched long, valid long, cleaned long, unique long")
-    counts_path = write_table(_stage_row(counts), f"{out}/stage_counts")
+    counts_path = write_version(_stage_row(counts), f"{out}/stage_counts", version)
     return PreparedTables(stored_back, stored_path, rejected_back, duplicates_back,
                           spark.read.parquet(profile_path), spark.read.parquet(counts_path))
 
@@ -174,24 +176,24 @@ def prepare_persons_from_responses(responses: DataFrame, out_dir: str, as_of=Non
                                    start_id: int = 1, token: str = MASK_TOKEN) -> PreparedTables:
     """Run the response-body job and write every table under ``out_dir``.
 
-    Tables: ``quarantined_bodies`` (unparseable successful bodies with the reason),
-    ``rejected`` (records with the reason), ``duplicates``, ``persons`` (new version),
-    its profile and ``stage_counts``.
+    Tables, each a new version named by this run: ``quarantined_bodies`` (unparseable
+    successful bodies with the reason), ``_parsed_records``, ``rejected`` (records with
+    the reason), ``duplicates``, ``persons``, ``persons_profile`` and ``stage_counts``.
     """
     spark = responses.sparkSession
     out = out_dir.rstrip("/")
-    write_table(quarantined_bodies(responses), f"{out}/quarantined_bodies")
-    parsed_path = write_table(
-        response_record_rows(responses).drop("record"), f"{out}/_parsed_records")
+    version = new_version()
+    write_version(quarantined_bodies(responses), f"{out}/quarantined_bodies", version)
+    parsed_path = write_version(
+        response_record_rows(responses).drop("record"), f"{out}/_parsed_records", version)
     parsed = spark.read.parquet(parsed_path)
-    rejected_path = write_table(
+    rejected_path = write_version(
         parsed.filter(F.col("reject_reason").isNotNull())
         .select("response_id", "run_id", "chunk_no", "position", "reject_reason"),
-        f"{out}/rejected")
-    duplicates_path = write_table(response_duplicates(parsed), f"{out}/duplicates")
+        f"{out}/rejected", version)
+    duplicates_path = write_version(response_duplicates(parsed), f"{out}/duplicates", version)
     unique = unique_response_rows(parsed)
     stored = stored_select(assign_dense_ids(unique, RESPONSE_ORDER, start_id), as_of, token)
-    version = new_version()
     stored_path = write_version(stored, f"{out}/persons", version)
     stored_back = spark.read.schema(PERSONS).parquet(stored_path)
     profile_path = write_version(profile_records(stored_back), f"{out}/persons_profile", version)
@@ -203,7 +205,7 @@ def prepare_persons_from_responses(responses: DataFrame, out_dir: str, as_of=Non
     counts = spark.createDataFrame(
         [(fetched, valid, valid - dropped_in_cleaning, stored_back.count())],
         "fetched long, valid long, cleaned long, unique long")
-    counts_path = write_table(_stage_row(counts), f"{out}/stage_counts")
+    counts_path = write_version(_stage_row(counts), f"{out}/stage_counts", version)
     return PreparedTables(stored_back, stored_path, spark.read.parquet(rejected_path),
                           spark.read.parquet(duplicates_path),
                           spark.read.parquet(profile_path), spark.read.parquet(counts_path))
