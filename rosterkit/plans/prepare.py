@@ -6,9 +6,9 @@ with its identity (a hash aggregate of the identity's first sequence joined back
 Everything after that reads the narrow labelled table:
 
     person_records --rule check--> rejected (quarantine table)
-                   \--valid, clean--> identity labels (narrow staging table)
+                   +--valid, clean--> identity labels (narrow staging table)
     identity labels --count per sequence--> duplicates table
-                    \--first rows--> range partition + checkpoint --> dense ids
+                    +--first rows--> range partition + checkpoint --> dense ids
                                    --> mask --> stored table version --> profile, counts
 """
 
