@@ -8,7 +8,7 @@ huge run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.sources.responses import response_outcomes
@@ -35,23 +35,22 @@ def chunk_plan(runs: DataFrame, keep=()) -> DataFrame:
         .cast("int").alias("quantity"))
 
 
-def chunk_status(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per planned chunk: attempts, last status, success and records received."""
-    outcomes = response_outcomes(responses)
-    latest = Window.partitionBy("run_id", "chunk_no").orderBy(
-        F.col("fetched_at").desc(), F.col("response_id").desc())
-    per_chunk = (outcomes.withColumn("_last", F.row_number().over(latest))
-                 .groupBy("run_id", "chunk_no")
-                 .agg(F.count(F.lit(1)).alias("attempts"),
-                      F.max(F.when(F.col("_last") == 1, F.col("status_code"))).alias("last_status"),
-                      F.max(F.col("succeeded").cast("int")).alias("_ok")))
-    latest_ok = (outcomes.filter("succeeded")
-                 .withColumn("_r", F.row_number().over(latest))
-                 .filter(F.col("_r") == 1)
-                 .select("run_id", "chunk_no", F.col("received").cast("long").alias("_received")))
-    plan = chunk_plan(runs)
+def per_chunk_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Per (run, chunk) seen in the responses: attempts, latest status, success, records.
+
+    One aggregation: the latest attempt is the maximum of (fetched_at, response_id), and
+    the latest succeeded one the same maximum over succeeded attempts only.
+    """
+    latest = F.struct("fetched_at", "response_id")
+    return outcomes.groupBy("run_id", "chunk_no").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("status_code", latest).alias("last_status"),
+        F.max(F.col("succeeded").cast("int")).alias("_ok"),
+        F.max_by("received", F.when(F.col("succeeded"), latest)).alias("_received"))
+
+
+def _status_from(plan: DataFrame, per_chunk: DataFrame) -> DataFrame:
     return (plan.join(per_chunk, ["run_id", "chunk_no"], "left")
-            .join(latest_ok, ["run_id", "chunk_no"], "left")
             .select("run_id", "chunk_no", "quantity",
                     F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
                     F.col("last_status").cast("int").alias("last_status"),
@@ -59,6 +58,11 @@ def chunk_status(runs: DataFrame, responses: DataFrame) -> DataFrame:
                     F.coalesce("_received", F.lit(0)).cast("long").alias("received")))
 
 
+def chunk_status(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per planned chunk: attempts, last status, success and records received."""
+    return _status_from(chunk_plan(runs), per_chunk_outcomes(response_outcomes(responses)))
+
+
 def chunks_to_resume(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned chunks of any run without a succeeded response."""
     done = (response_outcomes(responses).filter("succeeded")
@@ -67,16 +71,24 @@ def chunks_to_resume(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def run_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per run: chunks planned, succeeded, attempts, records asked for and received."""
-    status = chunk_status(runs, responses)
-    per_run = status.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("planned_chunks"),
-        F.count_if("succeeded").alias("succeeded_chunks"),
-        F.sum("received").cast("long").alias("received"))
-    attempts = (response_outcomes(responses).groupBy("run_id")
-                .agg(F.count(F.lit(1)).alias("attempts")))
+    """Per run: chunks planned, succeeded, attempts, records asked for and received.
+
+    Attempts count every distinct response of the run, chunks outside the plan included.
+    The plan and the per-chunk aggregate meet in one full outer join, so the responses
+    are read once and every figure comes from a single grouping by run.
+    """
+    per_chunk = per_chunk_outcomes(response_outcomes(responses))
+    plan = chunk_plan(runs).withColumn("_planned", F.lit(True))
+    both = plan.join(per_chunk, ["run_id", "chunk_no"], "full_outer")
+    planned = F.coalesce(F.col("_planned"), F.lit(False))
+    per_run = both.groupBy("run_id").agg(
+        F.count_if(planned).alias("planned_chunks"),
+        F.count_if(planned & (F.col("_ok") == 1)).alias("succeeded_chunks"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).cast("long").alias("attempts"),
+        F.coalesce(F.sum(F.when(planned & (F.col("_ok") == 1), F.col("_received"))), F.lit(0))
+        .cast("long").alias("received"))
     return (runs.select("run_id", "status", F.col("total_quantity").cast("long").alias("requested"))
-            .join(per_run, "run_id", "left").join(attempts, "run_id", "left")
+            .join(per_run, "run_id", "left")
             .select("run_id", "status",
                     F.coalesce("planned_chunks", F.lit(0)).cast("long").alias("planned_chunks"),
                     F.coalesce("succeeded_chunks", F.lit(0)).cast("long").alias("succeeded_chunks"),

@@ -188,26 +188,29 @@ def segment_report_batch(segments: DataFrame, persons: DataFrame) -> DataFrame:
     """Share, seniors and packed top countries for every configured segment at once.
 
     The stored rows are aggregated once to (provider, country, age group) counts; the
-    segments are joined to that aggregate on provider, so the work is one scan however
-    many segments are configured.
+    total and every segment's figures come from that aggregate (a NULL provider matches
+    no segment), so the work is one scan however many segments are configured.
     """
-    pre = (persons.filter(F.col("email_provider").isNotNull())
-           .groupBy("email_provider", "country", "age_group").agg(F.count(F.lit(1)).alias("n")))
-    total = persons.agg(F.count(F.lit(1)).alias("total_users"))
+    pre = (persons.groupBy("email_provider", "country", "age_group")
+           .agg(F.count(F.lit(1)).alias("n")))
+    total = pre.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_users"))
     seg = segments.select("segment_id", F.col("provider").alias("email_provider"),
                           F.col("country").alias("seg_country"), "min_age", "top_n")
     joined = seg.join(pre, "email_provider", "left")
     start = age_start("age_group")
     in_country = F.coalesce(F.col("country") == F.col("seg_country"), F.lit(False))
     senior = F.coalesce(start >= F.col("min_age"), F.lit(False))
-    sums = joined.groupBy("segment_id").agg(
-        F.coalesce(F.sum(F.when(in_country, F.col("n"))), F.lit(0)).cast("long").alias("segment_users"),
-        F.coalesce(F.sum(F.when(senior, F.col("n"))), F.lit(0)).cast("long").alias("senior_users"))
-    per_country = (joined.filter(F.col("n").isNotNull())
-                   .groupBy("segment_id", "country", "top_n")
-                   .agg(F.sum("n").cast("long").alias("users")))
+    # One aggregate per (segment, country) feeds both the ranking and the segment totals.
+    per_country = joined.groupBy("segment_id", "country", "top_n").agg(
+        F.sum("n").cast("long").alias("users"),
+        F.sum(F.when(in_country, F.col("n"))).alias("_in_country"),
+        F.sum(F.when(senior, F.col("n"))).alias("_senior"))
+    sums = per_country.groupBy("segment_id").agg(
+        F.coalesce(F.sum("_in_country"), F.lit(0)).cast("long").alias("segment_users"),
+        F.coalesce(F.sum("_senior"), F.lit(0)).cast("long").alias("senior_users"))
     by_count = Window.partitionBy("segment_id").orderBy(F.col("users").desc())
-    ranked = (per_country.withColumn("rank", F.rank().over(by_count))
+    ranked = (per_country.filter(F.col("users").isNotNull())
+              .withColumn("rank", F.rank().over(by_count))
               .filter(F.col("rank") <= F.col("top_n")))
     item = F.concat(F.col("country"), F.lit(":"), F.col("users").cast("string"))
     packed = (ranked.withColumn("_item", item).groupBy("segment_id")
