@@ -30,7 +30,7 @@ _DATE_OK = r"""coalesce(regexp_matches(birthday, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2
   AND try_strptime(birthday, '%Y-%m-%d') IS NOT NULL
   AND TRY_CAST(split_part(birthday, '-', 1) AS INTEGER) >= 1, false)"""
 
-_AS_OF_YEAR = "(SELECT year(max(landed_at)) FROM person_records)"
+_AS_OF_YEAR = "(SELECT year(max(landed_at) AT TIME ZONE 'UTC') FROM person_records)"
 
 _CAPITALIZE = "upper(left({c}, 1)) || lower(substr({c}, 2))"
 

@@ -34,14 +34,17 @@ AS_OF_CONF = "rosterkit.asOf"
 
 
 def run_date(spark: SparkSession, df: DataFrame | None = None, ts_col: str | None = None):
-    """The run date: the ``rosterkit.asOf`` setting, else the newest ``ts_col`` date, else today."""
+    """The run date: the ``rosterkit.asOf`` setting, else the newest ``ts_col`` (as a UTC
+    date), else today."""
     configured = spark.conf.get(AS_OF_CONF, None)
     if configured:
         return dt.date.fromisoformat(configured)
     if df is not None and ts_col:
-        latest = df.agg(F.max(F.to_date(ts_col)).alias("d")).first()["d"]
-        if latest is not None:
-            return latest
+        micros = df.agg(F.unix_micros(F.max(ts_col)).alias("m")).first()["m"]
+        if micros is not None:
+            # The UTC calendar date, whatever the session or machine time zone.
+            return (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+                    + dt.timedelta(microseconds=micros)).date()
     return dt.date.today()
 
 
