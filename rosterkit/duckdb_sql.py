@@ -281,6 +281,32 @@ SELECT (SELECT string_agg(country || ':' || users, '; ' ORDER BY rank, country)
        (SELECT string_agg(age_group || ':' || users, '; ' ORDER BY age_group)
         FROM ({REPORT_AGE_DISTRIBUTION})) AS age_distribution"""
 
+REPORT_UNPACK_STRINGS = f"""
+WITH packed AS ({REPORT_PACKED_STRINGS}),
+parts AS (
+  SELECT 'top_countries' AS part, string_split(top_countries, '; ') AS items FROM packed
+  WHERE top_countries IS NOT NULL
+  UNION ALL
+  SELECT 'age_distribution', string_split(age_distribution, '; ') FROM packed
+  WHERE age_distribution IS NOT NULL),
+items AS (
+  SELECT part, CAST(generate_subscripts(items, 1) AS INTEGER) AS item_no, unnest(items) AS item
+  FROM parts)
+SELECT part, item_no,
+       CASE WHEN strpos(item, ':') > 0 THEN left(item, length(item) - strpos(reverse(item), ':'))
+            ELSE item END AS label,
+       CASE WHEN strpos(item, ':') > 0
+            THEN TRY_CAST(right(item, strpos(reverse(item), ':') - 1) AS BIGINT) END AS users
+FROM items"""
+
+# Exact on tables smaller than the sample the estimate needs (about 80,000 rows).
+REPORT_SEGMENT_SHARE_APPROX = """
+SELECT t AS total_users,
+       CASE WHEN t > 0 THEN CAST(100.0 AS DOUBLE) * n / t END AS segment_percentage_estimate
+FROM (SELECT count(*) AS t,
+             count(*) FILTER (WHERE email_provider = 'gmail.com' AND country = 'Germany') AS n
+      FROM persons)"""
+
 PERSONS_SEGMENT_REPORT = f"""
 SELECT s.total_users, s.segment_percentage, p.top_countries, c.senior_users, p.age_distribution
 FROM ({REPORT_SEGMENT_SHARE}) s, ({REPORT_SENIOR_COUNT}) c, ({REPORT_PACKED_STRINGS}) p"""

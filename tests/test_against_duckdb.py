@@ -51,6 +51,8 @@ CASES = {
     "report_top_countries": sql.REPORT_TOP_COUNTRIES,
     "report_age_distribution": sql.REPORT_AGE_DISTRIBUTION,
     "report_packed_strings": sql.REPORT_PACKED_STRINGS,
+    "report_unpack_strings": sql.REPORT_UNPACK_STRINGS,
+    "report_segment_share_approx": sql.REPORT_SEGMENT_SHARE_APPROX,
     "persons_segment_report": sql.PERSONS_SEGMENT_REPORT,
     "segment_report_batch": sql.SEGMENT_REPORT_BATCH,
     "provider_country_share": sql.PROVIDER_COUNTRY_SHARE,
