@@ -206,10 +206,9 @@ def prepare_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the typed records into a stored table, then report on the written table."""
     recs, as_of = _records_as_of(spark, base_dir)
     root = work_path(spark, "prepare_and_report")
-    prepared = prepare.prepare_persons_from_records(recs, f"{root}/tables", as_of)
+    prepare.prepare_persons_from_records(recs, f"{root}/tables", as_of)
     written = prepare.read_stored(spark, f"{root}/tables/persons")
     outputs = write_segment_report(written, f"{root}/reports")
-    del prepared
     return outputs.summary.select(
         "total_users", "segment_percentage", "top_countries", "senior_users", "age_distribution")
 

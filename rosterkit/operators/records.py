@@ -19,7 +19,7 @@ from rosterkit.functions.validation import (
     reject_reason,
     required_fields_ok,
 )
-from rosterkit.schema import MASK_TOKEN, MASKED_COLUMNS
+from rosterkit.schema import MASK_TOKEN, MASKED_COLUMNS, STORED_COLUMNS
 
 
 def flag_required_fields(records: DataFrame) -> DataFrame:
@@ -116,29 +116,23 @@ def flatten_address(records: DataFrame) -> DataFrame:
 
 def anonymized_columns(email, city, country, birthday, as_of=None, token: str = MASK_TOKEN,
                        validate_birthday: bool = False):
-    """The 19 stored columns (without ``id``) as expressions over cleaned inputs."""
-    masked = {c: F.lit(token) for c in MASKED_COLUMNS}
-    return [
-        masked["firstname"].alias("firstname"),
-        masked["lastname"].alias("lastname"),
-        mask_email(email, token).alias("email"),
-        masked["phone"].alias("phone"),
-        masked["birthday"].alias("birthday"),
-        masked["gender"].alias("gender"),
-        F.lit(token).alias("street"),
-        masked["streetName"].alias("streetName"),
-        masked["buildingNumber"].alias("buildingNumber"),
-        F.col(city).alias("city") if isinstance(city, str) else city.alias("city"),
-        masked["zipcode"].alias("zipcode"),
-        F.col(country).alias("country") if isinstance(country, str) else country.alias("country"),
-        masked["county_code"].alias("county_code"),
-        masked["latitude"].alias("latitude"),
-        masked["longitude"].alias("longitude"),
-        masked["website"].alias("website"),
-        masked["image"].alias("image"),
-        age_group(birthday, as_of, validate=validate_birthday).alias("age_group"),
-        email_provider(email).alias("email_provider"),
-    ]
+    """The 19 stored columns (without ``id``) as expressions over cleaned inputs.
+
+    The fourteen personal columns become the mask token whatever the input held; the
+    email keeps only its provider; city and country pass through unchanged.
+    """
+    def _as_col(c):
+        return F.col(c) if isinstance(c, str) else c
+
+    derived = {
+        "email": mask_email(email, token),
+        "city": _as_col(city),
+        "country": _as_col(country),
+        "age_group": age_group(birthday, as_of, validate=validate_birthday),
+        "email_provider": email_provider(email),
+    }
+    return [derived[c].alias(c) if c in derived else F.lit(token).alias(c)
+            for c in STORED_COLUMNS[1:]]
 
 
 def anonymize(cleaned: DataFrame, as_of=None, token: str = MASK_TOKEN,

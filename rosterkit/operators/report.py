@@ -87,7 +87,7 @@ def top_countries(persons: DataFrame, provider: str = DEFAULT_PROVIDER, top: int
 
 def _pack(items: DataFrame, label: str, order_sql: str, name: str) -> DataFrame:
     item = F.concat(F.col(label).cast("string"), F.lit(":"), F.col("users").cast("string"))
-    return items.select(item.alias("_item"), *[c for c in items.columns]).agg(
+    return items.select("*", item.alias("_item")).agg(
         F.expr(f"listagg(_item, '; ') WITHIN GROUP (ORDER BY {order_sql})").alias(name))
 
 
@@ -230,7 +230,9 @@ def segment_share_estimate(persons: DataFrame, provider: str = DEFAULT_PROVIDER,
     With sample size m the estimate's standard error is at most 50 / sqrt(m)
     percentage points, so ``m >= (z * 50 / max_error)^2`` rows (66,358 for 0.5 points at
     z = 2.576, i.e. 99%) meet the stated error; the fraction is chosen for a sample at
-    least 20% above that, and tables too small for that are counted exactly.
+    least 20% above that, and tables too small for that are counted exactly.  Rows are
+    sampled one by one (a file-level sample would be biased when files differ), so the
+    scan still reads every row; the saving is in the work after the scan.
     """
     match = is_provider(provider) & F.coalesce(F.col("country") == F.lit(country), F.lit(False))
     total = persons.agg(F.count(F.lit(1)).alias("total_users"))
