@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame
 
 from rosterkit.operators.fetch import chunk_plan, chunks_to_resume
 from rosterkit.schema import API_RESPONSES
-from rosterkit.sources.sinks import write_table
-from rosterkit.streaming.common import epoch_version
+from rosterkit.sources.sinks import new_version, write_table
 
 # Statuses worth another try, as the API documents them as transient.
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -117,7 +116,7 @@ def fetch_and_land(runs: DataFrame, landing_path: str, transport=None,
     """
     plan = chunk_plan(runs, keep=["api_url"])
     attempts = fetch_chunks(plan, transport, policy, max_concurrent, sleep)
-    return write_table(attempts, f"{landing_path.rstrip('/')}/batch={epoch_version(0)}")
+    return write_table(attempts, f"{landing_path.rstrip('/')}/batch={new_version()}")
 
 
 def resume(runs: DataFrame, landed: DataFrame, landing_path: str, transport=None,
@@ -130,11 +129,15 @@ def resume(runs: DataFrame, landed: DataFrame, landing_path: str, transport=None
     todo = chunks_to_resume(runs, landed).join(
         runs.select("run_id", "api_url"), "run_id")
     attempts = fetch_chunks(todo, transport, policy, max_concurrent, sleep)
-    return write_table(attempts, f"{landing_path.rstrip('/')}/batch={epoch_version(1)}")
+    return write_table(attempts, f"{landing_path.rstrip('/')}/batch={new_version()}")
 
 
 def read_landed(spark, landing_path: str) -> DataFrame:
-    """All landed batches of a landing folder, in the api_responses layout."""
+    """All landed batches of a landing folder, in the api_responses layout.
+
+    Each fetch or resume lands its own batch folder; a batch whose write did not commit
+    holds only Spark's hidden temporary files, which readers skip.
+    """
     return spark.read.schema(API_RESPONSES).parquet(f"{landing_path.rstrip('/')}/batch=*")
 
 

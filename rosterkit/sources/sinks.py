@@ -42,7 +42,8 @@ def write_version(df: DataFrame, table_path: str, version: str | None = None,
                        max_records_per_file)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system, path object and JVM view for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -51,7 +52,7 @@ def _fs(spark: SparkSession, path: str):
 
 def current_version_path(spark: SparkSession, table_path: str) -> str:
     """Path of the newest committed version of a versioned table."""
-    fs, root, jvm = _fs(spark, table_path.rstrip("/"))
+    fs, root, jvm = hadoop_fs(spark, table_path.rstrip("/"))
     if not fs.exists(root):
         raise FileNotFoundError(table_path)
     best = None

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterkit.sources.sinks import read_current, write_table
+from rosterkit.sources.sinks import hadoop_fs, read_current, write_table
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema,
@@ -50,11 +50,35 @@ def append_epoch(df: DataFrame, table_path: str, batch_id: int) -> str:
     return write_table(df, f"{table_path.rstrip('/')}/batch={epoch_version(batch_id)}")
 
 
-def read_appended(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """All batch folders of an append-only table.
+def committed_batches(spark: SparkSession, table_path: str) -> list[str]:
+    """One committed folder per micro-batch id of an append-only table.
 
-    A batch folder only appears once Spark commits its write (task output is moved
-    into place at job commit), so a half-written batch is never read.
+    A batch that failed after committing and was replayed on restart leaves two
+    folders with the same batch id; both hold the same rows (a replay reads the same
+    input), so the first committed one by name is taken and the other ignored.
     """
+    fs, root, jvm = hadoop_fs(spark, table_path.rstrip("/"))
+    if not fs.exists(root):
+        return []
+    chosen: dict[str, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch_id = name[len("batch="):].split("-", 1)[0]
+        if batch_id not in chosen or name < chosen[batch_id]:
+            chosen[batch_id] = name
+    return [f"{table_path.rstrip('/')}/{chosen[b]}" for b in sorted(chosen)]
+
+
+def read_appended(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """All micro-batches of an append-only table, each exactly once."""
+    paths = committed_batches(spark, table_path)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_path.rstrip('/')}/batch=*")
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no committed batch under {table_path}")
+        return spark.createDataFrame([], schema)
+    return reader.parquet(*paths)

@@ -105,3 +105,14 @@ def test_prepare_stream_equals_batch(spark):
     assert got == want
     quarantined = spark.read.parquet(f"{out}/t/quarantined_bodies/batch=*")
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_replayed_batch_is_read_once(spark):
+    from rosterkit.streaming.common import append_epoch, read_appended
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    append_epoch(rows, out, 0)
+    append_epoch(rows, out, 0)  # the same batch replayed after a restart
+    append_epoch(rows.limit(1), out, 1)
+    assert read_appended(spark, out).count() == 3
