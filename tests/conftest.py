@@ -13,7 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (SparkSession.builder.master("local[4]").appName("rosterkit-tests")
+    # Up to 3 attempts per task, so tests can check that retried tasks give the same result.
+    session = (SparkSession.builder.master("local[4,3]").appName("rosterkit-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
