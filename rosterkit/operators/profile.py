@@ -45,26 +45,56 @@ def value_frequencies(persons: DataFrame, column: str, top: int | None = None,
     return ranked.select(F.col(column).alias(label), "records", "position")
 
 
+def value_counts(persons: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
+    """(column, value, n) for every value of the profiled columns, NULL included.
+
+    The columns are unpivoted and counted in one aggregation, so the table is scanned
+    once; the result holds one row per distinct value, which is small.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    return (persons.select(F.explode(pairs).alias("kv")).select("kv.column", "kv.value")
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
 def profile_records(persons: DataFrame, top: int = 5) -> DataFrame:
-    """The whole profile in long form: (metric, value, records)."""
-    totals = persons.agg(F.count(F.lit(1)).alias("n"))
-    uniq = distinct_counts(persons)
-    rows = [totals.select(F.lit("total_records").alias("metric"),
-                          F.lit(None).cast("string").alias("value"),
-                          F.col("n").alias("records"))]
-    for c, agg_col in zip(PROFILE_COLUMNS, ["cities", "countries", "age_groups", "providers"]):
-        rows.append(uniq.select(F.lit("unique_values").alias("metric"), F.lit(c).alias("value"),
-                                F.col(agg_col).alias("records")))
-    for metric, c, cut in [("most_common_countries", "country", top),
-                           ("age_group_distribution", "age_group", None),
-                           ("top_email_providers", "email_provider", top)]:
-        freq = value_frequencies(persons, c, cut)
-        rows.append(freq.select(F.lit(metric).alias("metric"), F.col(c).alias("value"),
-                                "records"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    """The whole profile in long form: (metric, value, records), from one scan.
+
+    Every metric is derived from the per-value counts: the total is the sum over one
+    column's values (NULL included), distinct counts are the non-NULL values per
+    column, and the frequency lists rank the values of one column.  Rows are picked
+    with expressions rather than filters over the shared counts, so the optimizer has
+    nothing to push into one branch only and both branches reuse the same aggregate.
+    """
+    counts = value_counts(persons)
+    col, value, n = F.col("column"), F.col("value"), F.col("n")
+    order = Window.partitionBy("column").orderBy(value.isNull(), n.desc(), value.asc())
+    ranked = counts.withColumn("_pos", F.row_number().over(order))
+
+    def item(metric, keep):
+        return F.when(keep & value.isNotNull(),
+                      F.struct(F.lit(metric).alias("metric"), value.alias("value"),
+                               n.cast("long").alias("records")))
+
+    lists = ranked.select(F.explode(F.array(
+        item("most_common_countries", (col == "country") & (F.col("_pos") <= top)),
+        item("age_group_distribution", col == "age_group"),
+        item("top_email_providers", (col == "email_provider") & (F.col("_pos") <= top)),
+    )).alias("r")).select("r.*").filter(F.col("metric").isNotNull())
+
+    per_column = counts.groupBy("column").agg(F.count("value").alias("_distinct"),
+                                              F.sum("n").alias("_rows"))
+    names = (per_column.sparkSession.range(1)
+             .select(F.explode(F.array(*[F.lit(c) for c in PROFILE_COLUMNS])).alias("column")))
+    summary = names.join(per_column, "column", "left").select(F.explode(F.array(
+        F.struct(F.lit("unique_values").alias("metric"), col.alias("value"),
+                 F.coalesce("_distinct", F.lit(0)).cast("long").alias("records")),
+        F.when(col == PROFILE_COLUMNS[0],
+               F.struct(F.lit("total_records").alias("metric"),
+                        F.lit(None).cast("string").alias("value"),
+                        F.coalesce("_rows", F.lit(0)).cast("long").alias("records"))),
+    )).alias("r")).select("r.*").filter(F.col("metric").isNotNull())
+    return summary.unionByName(lists)
 
 
 def column_value_profile(persons: DataFrame) -> DataFrame:

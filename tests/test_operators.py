@@ -227,3 +227,12 @@ def test_match_clusters_on_data_match_union_find(spark, dataset):
     want = {seq: smallest[find(index[seq])] for seq, _, _ in nodes}
     got = {r.record_seq: r.cluster_id for r in jobs.person_match_clusters(spark, base).collect()}
     assert got == want
+
+
+def test_empty_profile_has_zero_total_and_distinct_counts(spark):
+    from rosterkit.operators.profile import profile_records
+
+    rows = sorted(tuple(r) for r in profile_records(persons_df(spark, [])).collect())
+    assert rows == [("total_records", None, 0), ("unique_values", "age_group", 0),
+                    ("unique_values", "city", 0), ("unique_values", "country", 0),
+                    ("unique_values", "email_provider", 0)]
