@@ -13,6 +13,7 @@ from tests.rows import response, responses_df
 
 
 def rec(i, **kw):
+    """A person record made up for the tests, with keyword overrides."""
     base = {"id": i, "firstname": "anna", "lastname": "SMITH", "email": f"A{i}@Mail.example",
             "phone": "+1 (555) 01-1", "birthday": "1990-01-01", "gender": "female",
             "address": {"id": 5, "street": "1 Main", "city": "Town", "country": "Germany"},
@@ -22,6 +23,7 @@ def rec(i, **kw):
 
 
 def body(records):
+    """A made-up successful API body wrapping the records."""
     return json.dumps({"status": "OK", "code": 200, "total": len(records), "data": records})
 
 
