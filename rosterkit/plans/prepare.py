@@ -127,12 +127,12 @@ def prepare_persons_from_records(records: DataFrame, out_dir: str, as_of=None,
     profile_path = write_version(profile_records(stored_back), f"{out}/persons_profile", version)
     rejected_back = spark.read.parquet(rejected_path)
     duplicates_back = spark.read.parquet(duplicates_path)
-    fetched = records.count()
-    rejected_n = rejected_back.count()
-    stored_n = stored_back.count()
-    counts = spark.createDataFrame(
-        [(fetched, fetched - rejected_n, fetched - rejected_n, stored_n)],
-        "fetched long, valid long, cleaned long, unique long")
+    one = F.count(F.lit(1))
+    counts = (records.agg(one.alias("fetched"))
+              .crossJoin(rejected_back.agg(one.alias("_rejected")))
+              .crossJoin(stored_back.agg(one.alias("unique")))
+              .withColumn("valid", F.col("fetched") - F.col("_rejected"))
+              .withColumn("cleaned", F.col("valid")))
     counts_path = write_version(_stage_row(counts), f"{out}/stage_counts", version)
     return PreparedTables(stored_back, stored_path, rejected_back, duplicates_back,
                           spark.read.parquet(profile_path), spark.read.parquet(counts_path))
@@ -197,14 +197,14 @@ def prepare_persons_from_responses(responses: DataFrame, out_dir: str, as_of=Non
     stored_path = write_version(stored, f"{out}/persons", version)
     stored_back = spark.read.schema(PERSONS).parquet(stored_path)
     profile_path = write_version(profile_records(stored_back), f"{out}/persons_profile", version)
-    by_reason = {r["reject_reason"]: r["n"] for r in spark.read.parquet(rejected_path)
-                 .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    fetched = parsed.count()
-    dropped_in_cleaning = by_reason.get("bad_name", 0) + by_reason.get("bad_phone", 0)
-    valid = fetched - sum(by_reason.values()) + dropped_in_cleaning
-    counts = spark.createDataFrame(
-        [(fetched, valid, valid - dropped_in_cleaning, stored_back.count())],
-        "fetched long, valid long, cleaned long, unique long")
+    one = F.count(F.lit(1))
+    cleaning = F.col("reject_reason").isin("bad_name", "bad_phone")
+    counts = (parsed.agg(one.alias("fetched"))
+              .crossJoin(spark.read.parquet(rejected_path).agg(
+                  one.alias("_rejected"), F.count_if(cleaning).alias("_dropped")))
+              .crossJoin(stored_back.agg(one.alias("unique")))
+              .withColumn("valid", F.col("fetched") - F.col("_rejected") + F.col("_dropped"))
+              .withColumn("cleaned", F.col("valid") - F.col("_dropped")))
     counts_path = write_version(_stage_row(counts), f"{out}/stage_counts", version)
     return PreparedTables(stored_back, stored_path, spark.read.parquet(rejected_path),
                           spark.read.parquet(duplicates_path),
