@@ -40,7 +40,9 @@ def dedup_keep_first(cleaned: DataFrame, seq: str = "record_seq") -> DataFrame:
     """The row with the smallest sequence of each identity, all columns kept.
 
     Rows that share a sequence number are exact copies, so the minimum over
-    (sequence, remaining columns) picks exactly that row.
+    (sequence, remaining columns) picks exactly that row.  A minimum over a struct is
+    planned as a sort-based aggregate; it is still partial on the map side, so a hot
+    identity reaches its final task as one row per map partition.
     """
     other = [c for c in cleaned.columns if c not in IDENTITY_FIELDS and c != seq]
     first = (with_identity(cleaned).groupBy(IDENTITY)
