@@ -217,6 +217,10 @@ def stage_counts_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare.stage_counts(_records(spark, base_dir))
 
 
+def stage_counts_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prepare.response_stage_counts(_responses(spark, base_dir))
+
+
 # ---- profile ------------------------------------------------------------------------
 
 def profile_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,6 +153,23 @@ def unique_response_rows(parsed: DataFrame) -> DataFrame:
                         *[F.col(f"_f.{c}").alias(c) for c in ["email", "birthday", "city", "country"]])
 
 
+def response_stage_counts(responses: DataFrame) -> DataFrame:
+    """One row of record counts per stage of the response-body job.
+
+    fetched = records in the distinct successful data arrays; valid = records passing
+    validation; cleaned = valid records whose names and phone are strings; unique =
+    first records of their identity; duplicates = cleaned - unique.
+    """
+    parsed = response_record_rows(responses)
+    cleaning = F.col("reject_reason").isin("bad_name", "bad_phone")
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if(F.col("reject_reason").isNull() | cleaning).alias("valid"),
+        F.count_if(F.col("reject_reason").isNull()).alias("cleaned"))
+    unique = unique_response_rows(parsed).agg(F.count(F.lit(1)).alias("unique"))
+    return _stage_row(counts.crossJoin(unique))
+
+
 def stored_rows_from_responses(responses: DataFrame, as_of=None, start_id: int = 1,
                                token: str = MASK_TOKEN) -> DataFrame:
     unique = unique_response_rows(response_record_rows(responses))
