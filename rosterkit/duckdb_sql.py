@@ -372,7 +372,8 @@ SELECT response_id, run_id, chunk_no, requested_quantity, status_code, fetched_a
        status_code = 200 AND coalesce(json_type(j) = 'OBJECT'
                                       AND json_type(j, '$.data') = 'ARRAY', false) AS ok,
        CASE WHEN status_code = 200 AND json_type(j) = 'OBJECT'
-                 AND json_type(j, '$.data') = 'ARRAY' THEN json_array_length(j, '$.data') END AS n,
+                 AND json_type(j, '$.data') = 'ARRAY'
+            THEN CAST(json_array_length(j, '$.data') AS BIGINT) END AS n,
        CASE WHEN j IS NULL THEN 'not_json'
             WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
             WHEN coalesce(json_type(j, '$.data'), 'NULL') <> 'ARRAY' THEN 'no_data'
@@ -413,5 +414,5 @@ SELECT r.run_id, r.status,
        (SELECT count(*) FROM st WHERE st.run_id = r.run_id AND st.succeeded) AS succeeded_chunks,
        coalesce(att.attempts, 0) AS attempts,
        CAST(r.total_quantity AS BIGINT) AS requested,
-       coalesce((SELECT sum(received) FROM st WHERE st.run_id = r.run_id), 0) AS received
+       CAST(coalesce((SELECT sum(received) FROM st WHERE st.run_id = r.run_id), 0) AS BIGINT) AS received
 FROM fetch_runs r LEFT JOIN att USING (run_id)"""
