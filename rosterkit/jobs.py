@@ -435,5 +435,8 @@ def stream_prepare_persons(spark: SparkSession, base_dir: str) -> DataFrame:
     as_of = run_date(spark, _responses(spark, base_dir), "fetched_at")
     stream_prepare.start(spark, base_dir, f"{root}/tables", f"{root}/checkpoint",
                          as_of=as_of).awaitTermination()
-    stream_prepare.rebuild_stored(spark, f"{root}/tables", as_of)
-    return stream_prepare.result(spark, f"{root}/tables")
+    try:
+        # Every micro-batch rebuilt the stored table, so the last one published it.
+        return stream_prepare.result(spark, f"{root}/tables")
+    except FileNotFoundError:
+        return stream_prepare.rebuild_and_read(spark, f"{root}/tables", as_of)

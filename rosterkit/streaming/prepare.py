@@ -26,7 +26,13 @@ from rosterkit.plans.prepare import stored_select, unique_response_rows
 from rosterkit.schema import API_RESPONSES, MASK_TOKEN
 from rosterkit.sources.responses import OK, body_kind, data_array
 from rosterkit.sources.sinks import write_version
-from rosterkit.streaming.common import append_epoch, read_appended, read_latest, table_stream
+from rosterkit.streaming.common import (
+    append_epoch,
+    committed_batches,
+    read_appended,
+    read_latest,
+    table_stream,
+)
 
 STORED_STREAM_COLUMNS = ["id", "email_provider", "email", "city", "country", "age_group"]
 
@@ -72,3 +78,13 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_path: s
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, f"{out_dir.rstrip('/')}/persons")
+
+
+def rebuild_and_read(spark: SparkSession, out_dir: str, as_of=None) -> DataFrame:
+    """Publish the stored table from whatever has been parsed so far, then read it."""
+    if not committed_batches(spark, f"{out_dir.rstrip('/')}/parsed_records"):
+        schema = ", ".join(f"{c} {'bigint' if c == 'id' else 'string'}"
+                           for c in STORED_STREAM_COLUMNS)
+        return spark.createDataFrame([], schema)
+    rebuild_stored(spark, out_dir, as_of)
+    return result(spark, out_dir)

@@ -116,3 +116,12 @@ def test_replayed_batch_is_read_once(spark):
     append_epoch(rows, out, 0)  # the same batch replayed after a restart
     append_epoch(rows.limit(1), out, 1)
     assert read_appended(spark, out).count() == 3
+
+
+def test_prepare_stream_on_empty_landing_gives_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    prepare.start(spark, folder, f"{out}/t", f"{out}/c", as_of="2024-06-30").awaitTermination()
+    stored = prepare.rebuild_and_read(spark, f"{out}/t", "2024-06-30")
+    assert stored.count() == 0
+    assert stored.columns == ["id", "email_provider", "email", "city", "country", "age_group"]
