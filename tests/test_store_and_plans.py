@@ -51,3 +51,28 @@ def test_batch_jobs_run_without_python_in_the_plan(spark, name):
     df = getattr(jobs, name)(spark, f"{data_root()}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in PYTHON_NODES if node in plan]
+
+
+@pytest.mark.parametrize("build", ["profile", "summary", "chunk_status"])
+def test_reports_read_their_input_once(spark, build):
+    from rosterkit.operators import fetch, profile, report
+    from rosterkit.sources.tables import read_table
+
+    base = f"{data_root()}/sf0.001"
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        if build == "profile":
+            df, table = profile.profile_records(read_table(spark, base, "persons")), "persons"
+        elif build == "summary":
+            df, table = report.segment_summary(read_table(spark, base, "persons")), "persons"
+        else:
+            df = fetch.chunk_status(read_table(spark, base, "fetch_runs"),
+                                    read_table(spark, base, "api_responses"))
+            table = "api_responses"
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    scans = [line for line in plan.split("\n") if "FileScan" in line and f"{table}.parquet" in line]
+    assert len(scans) == 1
