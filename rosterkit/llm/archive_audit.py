@@ -1,7 +1,7 @@
 """Fixity audit of web archives with Merkle trees.
 
 An archive file is a row of WARC records.  Each record is hashed where it is read.  The
-hashes of all records that start in one range of 16 KiB give the hash of that range, 16
+hashes of all records that start in one range of 16 KiB give the hash of that range, 64
 ranges give the next one, and so on up to one root for each file.  Two replicas are compared
 from the roots down: only children of ranges that differ are looked at, until the damaged
 records are found.
@@ -9,16 +9,14 @@ records are found.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.session import work_path
 
 RANGE_BITS = 14  # bytes of the smallest range, as a power of two
-FAN_BITS = 4
-LEVELS = 6  # ranges of the top level span 16 GiB, more than an archive file holds
+FAN_BITS = 6
+LEVELS = 4  # ranges of the top level span 4 GiB, more than an archive file should hold
 
 
 def warc_index(pages: DataFrame, records_per_file: int = 5000) -> DataFrame:
@@ -44,17 +42,21 @@ def warc_index(pages: DataFrame, records_per_file: int = 5000) -> DataFrame:
                          "length", "page_id", "digest")
 
 
-def merkle_tree(index: DataFrame) -> DataFrame:
-    """Hashes of all ranges: ``level`` (0 is the lowest), ``file``, ``node`` and ``hash``."""
-    node = index.select("file", F.shiftright("start", RANGE_BITS).alias("node"),
-                        F.struct("start", "digest").alias("child"))
-    levels = []
+def merkle_levels(records: DataFrame, folder: str) -> list[DataFrame]:
+    """Store the hashes of all ranges of records (replica, file, start, digest), lowest first.
+
+    Each level has ``replica``, ``file``, ``node`` (number of the range) and ``hash``.
+    """
+    child, bits, levels = records.select("replica", "file", "start", "digest"), RANGE_BITS, []
     for level in range(LEVELS):
-        node = node.groupBy("file", "node").agg(F.sha2(F.to_json(F.array_sort(F.collect_list("child"))), 256).alias("hash"))
-        levels.append(node.select(F.lit(level).alias("level"), "file", "node", "hash"))
-        node = node.select("file", F.shiftright("node", FAN_BITS).alias("node"),
-                           F.struct(F.col("node").alias("start"), F.col("hash").alias("digest")).alias("child"))
-    return reduce(DataFrame.unionByName, levels)
+        (child.groupBy("replica", "file", F.shiftright("start", bits).alias("node"))
+         .agg(F.array_sort(F.collect_list(F.struct("start", "digest"))).alias("children"))
+         .select("replica", "file", "node", F.sha2(F.to_json("children"), 256).alias("hash"))
+         .write.parquet(f"{folder}/level-{level}"))
+        levels.append(records.sparkSession.read.parquet(f"{folder}/level-{level}"))
+        child = levels[-1].select("replica", "file", F.col("node").alias("start"), F.col("hash").alias("digest"))
+        bits = FAN_BITS
+    return levels
 
 
 def locate_damage(index: DataFrame, replica: DataFrame) -> DataFrame:
@@ -65,31 +67,28 @@ def locate_damage(index: DataFrame, replica: DataFrame) -> DataFrame:
     ``missing`` from the replica or ``extra`` in it), ``digest`` and ``replica_digest``.  Equal
     replicas, empty ones included, give no rows.
     """
-    folder = work_path(index.sparkSession, "archive-audit")
-    stored = []
-    for name, df in (("index", index), ("replica", replica)):
-        df.write.parquet(f"{folder}/{name}")
-        df = index.sparkSession.read.parquet(f"{folder}/{name}")
-        merkle_tree(df).write.partitionBy("level").parquet(f"{folder}/{name}-tree")
-        stored.append((df, index.sparkSession.read.parquet(f"{folder}/{name}-tree")))
-    (own, own_tree), (other, other_tree) = stored
+    spark = index.sparkSession
+    folder = work_path(spark, "archive-audit")
+    (index.withColumn("replica", F.lit(0)).unionByName(replica.withColumn("replica", F.lit(1)))
+     .write.parquet(f"{folder}/records"))
+    records = spark.read.parquet(f"{folder}/records")
 
     suspects = None
-    for level in reversed(range(LEVELS)):
-        a, b = (t.filter(F.col("level") == level).select("file", "node", "hash")
-                for t in (own_tree, other_tree))
-        if suspects is not None:
-            parents = suspects.select("file", F.col("node").alias("parent"))
-            a, b = (t.withColumn("parent", F.shiftright("node", FAN_BITS))
-                    .join(parents, ["file", "parent"], "left_semi").drop("parent") for t in (a, b))
-        suspects = (a.join(b.withColumnRenamed("hash", "other"), ["file", "node"], "full")
-                    .filter(~F.col("hash").eqNullSafe(F.col("other"))).select("file", "node"))
-    a, b = (t.withColumn("node", F.shiftright("start", RANGE_BITS))
-            .join(suspects, ["file", "node"], "left_semi") for t in (own, other))
-    b = b.select("file", "start", *(F.col(c).alias(f"replica_{c}") for c in ("length", "page_id", "digest")))
-    return (a.drop("node").join(b, ["file", "start"], "full")
-            .filter(~F.col("digest").eqNullSafe(F.col("replica_digest")))
-            .select("file", "start", F.coalesce("length", "replica_length").alias("length"),
-                    F.coalesce("page_id", "replica_page_id").alias("page_id"),
-                    F.when(F.col("digest").isNull(), "extra").when(F.col("replica_digest").isNull(), "missing")
-                    .otherwise("altered").alias("damage"), "digest", "replica_digest"))
+    for nodes in reversed(merkle_levels(records, folder)):
+        if suspects is not None:  # only children of ranges that differ
+            nodes = (nodes.withColumn("parent", F.shiftright("node", FAN_BITS))
+                     .join(suspects, ["file", "parent"], "left_semi"))
+        own, other = (F.max(F.when(F.col("replica") == r, F.col("hash"))) for r in (0, 1))
+        suspects = (nodes.groupBy("file", "node").agg(own.alias("own"), other.alias("other"))
+                    .filter(~F.col("own").eqNullSafe(F.col("other")))
+                    .select("file", F.col("node").alias("parent")))
+    own, other = (F.max(F.when(F.col("replica") == r, F.struct("digest", "length", "page_id"))) for r in (0, 1))
+    return (records.withColumn("parent", F.shiftright("start", RANGE_BITS))
+            .join(suspects, ["file", "parent"], "left_semi")
+            .groupBy("file", "start").agg(own.alias("own"), other.alias("other"))
+            .filter(~F.col("own.digest").eqNullSafe(F.col("other.digest")))
+            .select("file", "start", F.coalesce("own.length", "other.length").alias("length"),
+                    F.coalesce("own.page_id", "other.page_id").alias("page_id"),
+                    F.when(F.col("own").isNull(), "extra").when(F.col("other").isNull(), "missing")
+                    .otherwise("altered").alias("damage"),
+                    F.col("own.digest").alias("digest"), F.col("other.digest").alias("replica_digest")))
