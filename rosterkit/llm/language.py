@@ -111,7 +111,7 @@ def identify_languages(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFr
 
     def run(batches):
         langs, models = list(shared.value), list(shared.value.values())
-        known = BoundedCache(lambda w: tuple(m.code_length(w) for m in models), 500_000)
+        known = BoundedCache(lambda w: tuple(m.code_length(w) for m in models))
         for part in slices(batches):
             texts = text_bytes(part.column("text"))
             words = [t.split() for t in texts]

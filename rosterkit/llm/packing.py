@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -34,18 +36,33 @@ _CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for Python, but not for the tokenizer
 
 
-def _ids(tokenizer: Tokenizer):
+@lru_cache(1)  # a Python worker runs many tasks
+def _ids(content: str):
     """A function from a text to its token ids as little-endian unsigned 32-bit bytes."""
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    special = re.compile("|".join(
-        [_SEPARATORS.pattern,
-         *(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())]))
-    known = BoundedCache(encode, 500_000)
+    def chunk(text: str) -> bytes:
+        word = text.rstrip(punctuation)
+        if word != text and word[-1:].isalpha():  # marks after a letter are a pre-token
+            return known[word] + known[text[len(word):]]
+        if text[text[0] == " ":].isalpha():  # one pre-token, so only merges are left to do
+            return np.array([t.id for t in merge(text.encode().decode("latin-1").translate(letters))],
+                            "<u4").tobytes()
+        return encode(text)
+
+    known, merge = BoundedCache(chunk), tokenizer.model.tokenize
+    # the vocabulary writes each byte as one printable letter
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
 
     def ids(text: str) -> bytes:
-        if special.search(text):
+        if _SEPARATORS.search(text) or any(s in text for s in special):
             return encode(text)
         return b"".join(map(known.__getitem__, _CHUNK.findall(text)))
 
@@ -58,10 +75,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids = _ids(tokenizer)
+        ids = _ids(content.value)
         for part in slices(batches):
             rows = []
             for row, text in enumerate(part.column("text").to_pylist()):

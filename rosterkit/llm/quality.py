@@ -64,7 +64,7 @@ class QualityModel:
             f = word_features(w)
             return zlib.crc32(w), float(self.logits[f].sum()), len(f)
 
-        known = BoundedCache(word, 500_000)
+        known = BoundedCache(word)
 
         def score(texts: list[bytes]) -> np.ndarray:
             words = [t.split() for t in texts]

@@ -47,16 +47,23 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 class BoundedCache(dict):
-    """A dict that computes missing values with ``make`` and starts anew when it is full."""
+    """A dict that computes missing values with ``make`` and remembers at least ``limit`` of them.
 
-    def __init__(self, make, limit: int = 1_000_000):
+    When it is full, values that aren't asked for until it is full again are forgotten.
+    """
+
+    def __init__(self, make, limit: int = 500_000):
         super().__init__()
-        self._make, self._limit = make, limit
+        self._make, self._limit, self._older = make, limit, {}
 
     def __missing__(self, key):
+        value = self._older.pop(key, None)
+        if value is None:
+            value = self._make(key)
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
-        value = self[key] = self._make(key)
+        self[key] = value
         return value
 
 
