@@ -141,7 +141,7 @@ def similar_text_classes(docs: DataFrame, gram: int = 5, threshold: float = 0.8,
     texts.select("text_key", "n_copies", "first.*").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     _forest_links(texts).write.parquet(f"{folder}/local-links")
-    links = link_representatives(spark.read.parquet(f"{folder}/local-links"))
+    links = link_representatives(spark.read.parquet(f"{folder}/local-links"), by_place=False)
     verified_links(links, docs, gram, threshold).distinct().write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
