@@ -47,24 +47,33 @@ class ContextTree:
             self.bits[context] = {b: float(np.log2((total + kinds) / n)) for b, n in seen.items()}
             self.escape[context] = float(np.log2((total + kinds) / kinds))
 
-    def code_length(self, word: bytes) -> float:
-        """Bits for a word and the white space after it."""
-        marked, total = b" " + word + b" ", 0.0
-        bits, escape = self.bits, self.escape
-        for i in range(1, len(marked)):
-            for k in range(min(self.order, i), -1, -1):
-                context = marked[i - k:i]
-                seen = bits.get(context)
-                if seen is None:
-                    continue
-                found = seen.get(marked[i])
-                if found is not None:
-                    total += found
-                    break
-                total += escape[context]
-            else:
-                total += 8.0  # a byte the language never had
-        return total
+    def byte_bits(self, window: bytes) -> float:
+        """Bits for the last byte of ``window`` after the bytes before it."""
+        for start in range(len(window)):
+            context = window[start:-1]
+            seen = self.bits.get(context)
+            if seen is None:
+                continue
+            found = seen.get(window[-1])
+            if found is not None:
+                return found + self._escapes(window, start)
+        return 8.0 + self._escapes(window, len(window))  # a byte the language never had
+
+    def _escapes(self, window: bytes, stop: int) -> float:
+        return sum(self.escape.get(window[k:-1], 0.0) for k in range(stop))
+
+
+def word_coder(trees: list[ContextTree]):
+    """A function from a word to its code length, with the white space after it, in each tree."""
+    order = max((t.order for t in trees), default=0)
+    bits = BoundedCache(lambda window: [t.byte_bits(window) for t in trees])
+
+    def code(word: bytes) -> tuple[float, ...]:
+        marked = b" " + word + b" "
+        return tuple(map(sum, zip(*[bits[marked[max(i - order, 0):i + 1]]
+                                    for i in range(1, len(marked))])))
+
+    return code
 
 
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> dict[str, ContextTree]:
@@ -110,8 +119,8 @@ def identify_languages(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFr
     docs = docs.drop("lang_pred", "score")
 
     def run(batches):
-        langs, models = list(shared.value), list(shared.value.values())
-        known = BoundedCache(lambda w: tuple(m.code_length(w) for m in models))
+        langs = list(shared.value)
+        known = BoundedCache(word_coder(list(shared.value.values())))
         for part in slices(batches):
             texts = text_bytes(part.column("text"))
             words = [t.split() for t in texts]

@@ -30,11 +30,14 @@ GRAMS = (2, 3, 4)
 SAMPLE = 6000  # labelled documents that a model is trained on, at most
 
 
-def word_features(word: bytes) -> list[int]:
-    """Table entries of a word: itself and its character n-grams, with its ends marked."""
-    marked = f"<{word.decode('utf-8', 'replace')[:64]}>"
-    grams = {marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
-    return [zlib.crc32(g.encode()) % TABLE for g in sorted(grams)] + [zlib.crc32(word) % TABLE]
+def word_parts(word: bytes) -> list[str]:
+    """A word, and its character n-grams with its ends marked."""
+    marked = f"<{word.decode('utf-8', 'replace')}>"
+    return [" " + marked, *(marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1))]
+
+
+def table_entry(part: str) -> int:
+    return zlib.crc32(part.encode()) % TABLE
 
 
 def repeats(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +64,10 @@ class QualityModel:
     def scorer(self):
         """A function from texts to their scores, with its own cache of words."""
         def word(w: bytes):
-            f = word_features(w)
-            return zlib.crc32(w), float(self.logits[f].sum()), len(f)
+            parts = word_parts(w)
+            return zlib.crc32(w), sum(map(logit.__getitem__, parts)), len(parts)
 
+        logit = BoundedCache(lambda part: float(self.logits[table_entry(part)]))
         known = BoundedCache(word)
 
         def score(texts: list[bytes]) -> np.ndarray:
@@ -87,7 +91,7 @@ class QualityModel:
 def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 6,
           rate: float = 2.0, seed: int = 7) -> QualityModel:
     """Learn vectors and softmax layer from labelled texts."""
-    known, examples = BoundedCache(word_features), []
+    known, examples = BoundedCache(lambda w: [table_entry(p) for p in word_parts(w)], 100_000), []
     for text in texts:
         words = text.split()
         ids, counts = np.unique(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64),
