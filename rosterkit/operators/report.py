@@ -223,26 +223,14 @@ def segment_report_batch(segments: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def segment_share_estimate(persons: DataFrame, provider: str = DEFAULT_PROVIDER,
-                           country: str = DEFAULT_COUNTRY, max_error_pp: float = 0.5,
-                           confidence_z: float = 2.576, seed: int = 17) -> DataFrame:
-    """Estimate the segment percentage from a Bernoulli sample of the stored rows.
-
-    With sample size m the estimate's standard error is at most 50 / sqrt(m)
-    percentage points, so ``m >= (z * 50 / max_error)^2`` rows (66,358 for 0.5 points at
-    z = 2.576, i.e. 99%) meet the stated error; the fraction is chosen for a sample at
-    least 20% above that, and tables too small for that are counted exactly.  Rows are
-    sampled one by one (a file-level sample would be biased when files differ), so the
-    scan still reads every row; the saving is in the work after the scan.
+                           country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The segment percentage, unrounded, from one aggregate over all stored rows.
+
+    A sample would have to read every row as well, so counting them all costs no more and
+    has no error at any size.  An empty table gives a NULL percentage.
     """
     match = is_provider(provider) & F.coalesce(F.col("country") == F.lit(country), F.lit(False))
-    total = persons.agg(F.count(F.lit(1)).alias("total_users"))
-    needed = 1.2 * (confidence_z * 50.0 / max_error_pp) ** 2
-    frac = F.least(F.lit(1.0), F.lit(needed) / F.col("total_users"))
-    keyed = persons.select(match.alias("_m"), F.rand(seed).alias("_u")).crossJoin(
-        total.select(frac.alias("_f")))
-    sample = keyed.filter(F.col("_u") < F.col("_f"))
-    est = sample.agg(F.count(F.lit(1)).alias("_s"), F.count_if("_m").alias("_hit"))
-    return total.crossJoin(est).select(
+    return persons.agg(F.count(F.lit(1)).alias("total_users"), F.count_if(match).alias("_hit")).select(
         "total_users",
-        F.when(F.col("_s") > 0, F.lit(100.0) * F.col("_hit") / F.col("_s"))
+        F.when(F.col("total_users") > 0, F.lit(100.0).cast("double") * F.col("_hit") / F.col("total_users"))
         .alias("segment_percentage_estimate"))

@@ -21,23 +21,33 @@ NOT_OBJECT = "not_object"
 NO_DATA = "no_data"
 _KIND_CODES = {OK: 0, NOT_JSON: 1, NOT_OBJECT: 2, NO_DATA: 3}
 
-_ENVELOPE = "data array<string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _complete_values(body: Column, schema: str) -> Column:
+    """The body as an array of its JSON values, NULL if any text is no JSON.
+
+    Spark's JSON functions stop after the first complete value.  Inside brackets, text after
+    it makes the array invalid, or longer than one.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", _STRICT)
 
 
 def data_array(body="body") -> Column:
-    """The ``data`` array of a body as JSON texts, NULL unless data is an array."""
+    """The ``data`` array of a body as JSON texts, NULL unless the body is one complete JSON
+    object with an array under data."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, _ENVELOPE).getField("data")
+    values = _complete_values(b, "struct<data:array<string>>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)).getField("data"))
 
 
 def body_kind(body="body") -> Column:
     """'ok' for an object with an array under data, else why it yields no records."""
     b = F.col(body) if isinstance(body, str) else body
-    is_object = F.json_object_keys(b).isNotNull()
-    is_json = F.json_array_length(b).isNotNull() | F.try_parse_json(b).isNotNull()
-    return (F.when(is_object, F.when(data_array(b).isNotNull(), F.lit(OK)).otherwise(F.lit(NO_DATA)))
-            .when(b.isNotNull() & is_json, F.lit(NOT_OBJECT))
-            .otherwise(F.lit(NOT_JSON)))
+    is_json = F.coalesce(F.size(_complete_values(b, "string")) == 1, F.lit(False))
+    return (F.when(data_array(b).isNotNull(), F.lit(OK))
+            .when(is_json & F.json_object_keys(b).isNotNull(), F.lit(NO_DATA))
+            .when(is_json, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
 
 
 def _kind_code(kind: Column) -> Column:

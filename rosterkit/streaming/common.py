@@ -8,7 +8,6 @@ partially written batch and nothing is ever deleted.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +19,17 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table as they land.
 
-    ``base_dir`` is either a folder of ``<name>*.parquet`` files or of files under
-    ``<name>/``; the declared schema is required for a file stream.
+    The table is what the batch jobs read: ``<base_dir>/<name>.parquet``, a folder of part
+    files to which more are added, or one file.  Files of other names are never taken in.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    nested = os.path.join(base_dir, name)
-    if os.path.isdir(nested):
-        return reader.parquet(nested)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
+    table = f"{base_dir.rstrip('/')}/{name}.parquet"
+    fs, path, _ = hadoop_fs(spark, table)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def epoch_version(batch_id: int) -> str:

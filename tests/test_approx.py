@@ -1,7 +1,5 @@
 """Approximate jobs stay within their stated error."""
 
-from pyspark.sql import functions as F
-
 from rosterkit.operators import profile, report
 from rosterkit.sources.tables import read_table
 from tests.conftest import data_root
@@ -16,18 +14,7 @@ def test_distinct_estimates_within_five_percent(spark):
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
 
 
-def test_sampled_share_within_half_a_point(spark):
-    persons = read_table(spark, f"{data_root()}/sf0.1", "persons")
-    # Ten copies with shifted ids make a table large enough for the sampling path.
-    big = persons.crossJoin(spark.range(10).withColumnRenamed("id", "copy")).withColumn(
-        "id", F.col("id") * 10 + F.col("copy")).drop("copy")
-    exact = report.segment_share(big).first()
-    est = report.segment_share_estimate(big).first()
-    assert est.total_users == exact.total_users == 300000
-    assert abs(est.segment_percentage_estimate - 100.0 * exact.segment_users / exact.total_users) <= 0.5
-
-
-def test_share_estimate_is_exact_on_small_tables(spark):
+def test_share_estimate_is_exact(spark):
     persons = read_table(spark, f"{data_root()}/sf0.01", "persons")
     exact = report.segment_share(persons).first()
     est = report.segment_share_estimate(persons).first()

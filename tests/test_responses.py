@@ -129,3 +129,18 @@ def test_body_kinds_match_python_json(spark, dataset):
               .groupBy("response_id").agg(F.count("*").alias("n")).collect()}
     assert counts == {r.response_id: len(json.loads(r.body)["data"]) for r in rows
                       if want[r.response_id] == "ok" and json.loads(r.body)["data"]}
+
+
+def test_bodies_must_be_one_complete_json_value(spark):
+    from pyspark.sql import functions as F
+
+    from rosterkit.sources.responses import body_kind, data_array
+
+    # Bodies made up for the test.
+    bodies = {'{"data":[{"id":1}]}': "ok", '{"data":[]} x': "not_json", "502 Bad Gateway": "not_json",
+              "{'data':[]}": "not_json", '{"data":[NaN]}': "not_json", "": "not_json", "[1,2]": "not_object",
+              "1,2": "not_json", "7": "not_object", '{"data":null}': "no_data", '{"code":1}': "no_data"}
+    got = {r.body: (r.kind, r.n) for r in spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        "body", body_kind("body").alias("kind"), F.size(data_array("body")).alias("n")).collect()}
+    assert {b: k for b, (k, _) in got.items()} == bodies
+    assert got['{"data":[{"id":1}]}'][1] == 1

@@ -1,5 +1,6 @@
 """Streams fed file by file in shuffled order, stopped and restarted, equal the batch jobs."""
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -15,12 +16,14 @@ from tests.conftest import data_root
 
 
 def _landing(table: str, parts: int, seed: int = 5):
-    """Copy one table into ``parts`` files with rows in shuffled order; return the folder."""
+    """Split one table into ``parts`` files with rows in shuffled order; return them and the
+    folder of tables where they are to land as part files."""
     src = pq.read_table(f"{data_root()}/sf0.01/{table}.parquet")
     import numpy as np
     order = np.random.default_rng(seed).permutation(src.num_rows)
     shuffled = src.take(order)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{folder}/{table}.parquet")
     staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     step = -(-src.num_rows // parts)
     files = []
@@ -35,7 +38,7 @@ def _landing(table: str, parts: int, seed: int = 5):
 def _land(folder, files):
     import shutil
     for f in files:
-        shutil.copy(f, folder)
+        shutil.copy(f, f"{folder}/{os.path.basename(f).rpartition('-')[0]}.parquet")
 
 
 def _rows(df, cols):
