@@ -81,6 +81,6 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document; a quarter of the documents is held out from training."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
-    trees = fit_languages(docs.filter(_fold(4) != 2))
-    return identify_languages(docs.select("doc_id", "text"), trees).select(
+    model = fit_languages(docs.filter(_fold(4) != 2))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
