@@ -6,14 +6,12 @@ word that equals the one before it, and a word pair that the text held earlier.
 and the softmax layer are learned together by stochastic gradient descent in numpy.
 
 The softmax of an average is linear in the features, so a trained model boils down to one
-number for each table entry.  Scoring a word then costs one look-up.
+number for each table entry, and scoring costs one look-up for each word and n-gram.
 """
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,22 +20,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rosterkit.llm.text_columns import BoundedCache, mix, slices, text_bytes
+from rosterkit.llm.text_columns import mix, slices, text_bytes
 
-TABLE = 1 << 17
+TABLE_BITS = 17
+TABLE = 1 << TABLE_BITS
 SAME_WORD, SEEN_PAIR = TABLE, TABLE + 1  # entries after the hashed ones
 GRAMS = (2, 3, 4)
 SAMPLE = 6000  # labelled documents that a model is trained on, at most
 
 
-def word_parts(word: bytes) -> list[str]:
-    """A word, and its character n-grams with its ends marked."""
-    marked = f"<{word.decode('utf-8', 'replace')}>"
-    return [" " + marked, *(marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1))]
+def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Table entries of all words and character n-grams, and the text that each stands in.
 
-
-def table_entry(part: str) -> int:
-    return zlib.crc32(part.encode()) % TABLE
+    White space next to a word counts as a character, so n-grams know where a word begins and
+    ends.  Also returns the word hashes, and where each text's words start (one more at the end).
+    """
+    decoded = [t.decode("utf-8", "replace") for t in texts]
+    chars = np.frombuffer(f" {' '.join(decoded)} ".encode("utf-32-le"), np.uint32)
+    space = (chars == 32) | ((chars >= 9) & (chars <= 13))
+    chars = np.where(space, np.uint32(32), chars)
+    bounds = np.zeros(len(texts) + 1, np.int64)  # the space before each text
+    np.cumsum([len(t) + 1 for t in decoded], out=bounds[1:])
+    text_at = np.repeat(np.arange(len(texts)), np.diff(bounds))
+
+    entries, owners = [], []
+    value, allowed = chars, None
+    for n in range(2, max(GRAMS) + 1):
+        value = value[:-1] * np.uint32(0x01000193) + chars[n - 1:]
+        if n == 2:
+            inside = ~(space[:-1] & space[1:])
+        else:  # no white space between the first and the last character
+            allowed = ~space[1:-1] if n == 3 else allowed[:-1] & ~space[n - 2:-1]
+            inside = allowed
+        if n in GRAMS:
+            at = np.flatnonzero(inside)
+            entries.append((value[at] * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS))
+            owners.append(text_at[at])
+
+    first = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    last = np.flatnonzero(~space[:-1] & space[1:]) + 1
+    place = np.arange(len(chars)) - np.maximum.accumulate(np.where(space, np.arange(len(chars)), 0))
+    factors = np.uint64(0x100000001B3) ** np.arange(place.max(initial=0) + 1, dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chars * factors[place], dtype=np.uint64)])
+    words = mix(sums[last] - sums[first])
+    entries.append((words >> np.uint64(64 - TABLE_BITS)).astype(np.uint32))
+    owners.append(text_at[first])
+    return (np.concatenate(entries), np.concatenate(owners), words, np.searchsorted(first, bounds))
 
 
 def repeats(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,43 +89,25 @@ class QualityModel:
     logits: np.ndarray
     bias: float
 
-    def scorer(self):
-        """A function from texts to their scores, with its own cache of words."""
-        def word(w: bytes):
-            parts = word_parts(w)
-            return zlib.crc32(w), sum(map(logit.__getitem__, parts)), len(parts)
-
-        logit = BoundedCache(lambda part: float(self.logits[table_entry(part)]))
-        known = BoundedCache(word)
-
-        def score(texts: list[bytes]) -> np.ndarray:
-            words = [t.split() for t in texts]
-            starts = np.zeros(len(words) + 1, np.int64)
-            np.cumsum([len(w) for w in words], out=starts[1:])
-            table = np.fromiter(chain.from_iterable(map(known.__getitem__, chain.from_iterable(words))),
-                                np.float64, 3 * starts[-1]).reshape(-1, 3)
-            same, pairs = repeats(table[:, 0].astype(np.uint64), starts)
-            total = np.concatenate([np.zeros((1, 2)), np.cumsum(table[:, 1:], axis=0)])
-            logit, count = (total[starts[1:]] - total[starts[:-1]]).T
-            weight = np.maximum(count, 1)
-            n = np.maximum(np.diff(starts), 1)
-            z = (logit / weight + self.bias + self.logits[SAME_WORD] * same / n
-                 + self.logits[SEEN_PAIR] * pairs / n)
-            return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-
-        return score
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Score of each text, 0 to 1."""
+        entries, owners, words, starts = text_features(texts)
+        same, pairs = repeats(words, starts)
+        n = np.maximum(np.diff(starts), 1)
+        total = np.bincount(owners, self.logits[entries], len(texts))
+        z = (total / np.maximum(np.bincount(owners, minlength=len(texts)), 1) + self.bias
+             + self.logits[SAME_WORD] * same / n + self.logits[SEEN_PAIR] * pairs / n)
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
 def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 6,
           rate: float = 2.0, seed: int = 7) -> QualityModel:
     """Learn vectors and softmax layer from labelled texts."""
-    known, examples = BoundedCache(lambda w: [table_entry(p) for p in word_parts(w)], 100_000), []
+    examples = []
     for text in texts:
-        words = text.split()
-        ids, counts = np.unique(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64),
-                                return_counts=True)
-        hashes = np.array([zlib.crc32(w) for w in words], np.uint64)
-        same, pairs = repeats(hashes, np.array([0, len(words)]))
+        entries, _, words, starts = text_features([text])
+        ids, counts = np.unique(entries, return_counts=True)
+        same, pairs = repeats(words, starts)
         n = max(len(words), 1)
         examples.append((np.append(ids, [SAME_WORD, SEEN_PAIR]),
                          np.append(counts / max(counts.sum(), 1), [same[0] / n, pairs[0] / n])))
@@ -153,9 +163,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     docs = docs.drop("score", "predicted")
 
     def run(batches):
-        score = shared.value.scorer()
-        for part in slices(batches):
-            yield part.append_column("score", pa.array(score(text_bytes(part.column("text")))))
+        for part in slices(batches, max_bytes=1 << 20):
+            yield part.append_column("score", pa.array(shared.value.score(text_bytes(part.column("text")))))
 
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
     return docs.mapInArrow(run, schema).withColumn(

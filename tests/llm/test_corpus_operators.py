@@ -126,8 +126,8 @@ def test_quality_and_language_learn_from_examples(spark):
     assert got[20]["score"] == got[21]["score"]
     rows = [(i, t, lang) for i, (t, lang) in enumerate(
         [("the cat and the dog", "en"), ("der hund und die katze", "de")] * 5 + [(None, "en"), ("x", None)])]
-    trees = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    got = by_id(language.identify_languages(table(spark, ["the dog", "und der hund", None, "12 !"]), trees))
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    got = by_id(language.identify_languages(table(spark, ["the dog", "und der hund", None, "12 !"]), model))
     assert [got[i]["lang_pred"] for i in range(4)] == ["en", "de", "und", "und"]
 
 
@@ -152,3 +152,28 @@ def test_archive_audit_finds_each_kind_of_damage(spark):
     found = {r["page_id"]: r["damage"] for r in archive_audit.locate_damage(index, altered).collect()}
     assert found == {7: "missing", 9: "altered"}
     assert archive_audit.locate_damage(index, index).count() == 0
+
+
+def test_code_length_is_the_sum_over_bytes_after_their_longest_known_context():
+    counts = {"a": {b" ab": 3, b" a": 3, b" ab ": 3}, "b": {b" b": 2, b" bc": 1, b" b ": 1, b" bc ": 1}}
+    trees = {lang: language.ContextTree(seen) for lang, seen in counts.items()}
+    texts = ["ab", "", "  b\tbc\n\nab ", "hé \x00 abbbbbbbc", "ab" * 3000]
+
+    def expected(tree, text):
+        marked = [b" " + word + b" " for word in text.encode().split()]
+        return sum(tree.byte_bits(w[max(i - language.ORDER, 0):i + 1]) for w in marked for i in range(1, len(w)))
+
+    got = language.LanguageModel(trees).text_bits([t.encode() for t in texts])
+    for text, bits in zip(texts, got):
+        assert bits.tolist() == pytest.approx([expected(trees[lang], text) for lang in "ab"])
+
+
+def test_quality_features_are_the_words_and_ngrams_of_each_text():
+    texts = [b"ab  ab\tc", b"", "é ab".encode()]
+    entries, owners, words, starts = quality.text_features(texts)
+    assert starts.tolist() == [0, 3, 3, 5]
+    assert words[0] == words[1] == words[4] and len(set(words.tolist())) == 3
+    # " ab " has 3 + 2 + 1 n-grams of 2 to 4 characters, " c " has 2 + 1, and each word counts itself
+    assert np.bincount(owners, minlength=3).tolist() == [2 * 7 + 4, 0, 4 + 7]
+    alone = [np.sort(quality.text_features([t])[0]).tolist() for t in texts]
+    assert alone == [np.sort(entries[owners == i]).tolist() for i in range(3)]
