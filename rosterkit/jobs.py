@@ -3,7 +3,9 @@
 Every job reads whole tables with their declared schemas and returns a DataFrame.
 Jobs that must leave tables behind (quarantine, duplicates, stored versions, reports)
 write them into a fresh folder under the session's shared work area (beside
-``spark.checkpoint.dir``) and return what they wrote, read back.
+``spark.checkpoint.dir``) and return what they wrote, read back.  With the session setting
+``rosterkit.outputDir`` the preparation jobs write there instead: each run replaces the current
+version of the stored table, and the report jobs take that folder as their input.
 
 The run date used for age groups is the session setting ``rosterkit.asOf``
 (``yyyy-MM-dd``) when given, else the date of the newest landed row of the input, so
@@ -21,10 +23,10 @@ from rosterkit.operators import audit, fetch, identity, matching, profile, recor
 from rosterkit.operators.numbering import assign_dense_ids
 from rosterkit.plans import prepare
 from rosterkit.plans.report import write_segment_report
-from rosterkit.session import work_path
+from rosterkit.session import output_path, work_path
 from rosterkit.sources import responses as resp
-from rosterkit.sources.sinks import write_table
-from rosterkit.sources.tables import read_table
+from rosterkit.sources.sinks import hadoop_fs, write_table
+from rosterkit.sources.tables import read_table, table_path
 from rosterkit.streaming import dedup as stream_dedup
 from rosterkit.streaming import fetch_progress as stream_fetch
 from rosterkit.streaming import prepare as stream_prepare
@@ -53,7 +55,11 @@ def _records(spark, base_dir):
 
 
 def _persons(spark, base_dir):
-    return read_table(spark, base_dir, "persons")
+    """The stored table: ``persons.parquet``, or what a preparation job left in the folder."""
+    fs, path, _ = hadoop_fs(spark, table_path(base_dir, "persons"))
+    if fs.exists(path):
+        return read_table(spark, base_dir, "persons")
+    return prepare.read_stored(spark, f"{base_dir.rstrip('/')}/persons")
 
 
 def _responses(spark, base_dir):
@@ -191,23 +197,23 @@ def surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_persons_from_records(spark: SparkSession, base_dir: str) -> DataFrame:
     recs, as_of = _records_as_of(spark, base_dir)
-    out = prepare.prepare_persons_from_records(recs, work_path(spark, "prepare_records"), as_of)
+    out = prepare.prepare_persons_from_records(recs, output_path(spark, "prepare_records"), as_of)
     return out.stored
 
 
 def prepare_persons_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     rs = _responses(spark, base_dir)
     as_of = run_date(spark, rs, "fetched_at")
-    out = prepare.prepare_persons_from_responses(rs, work_path(spark, "prepare_responses"), as_of)
+    out = prepare.prepare_persons_from_responses(rs, output_path(spark, "prepare_responses"), as_of)
     return out.stored
 
 
 def prepare_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the typed records into a stored table, then report on the written table."""
     recs, as_of = _records_as_of(spark, base_dir)
-    root = work_path(spark, "prepare_and_report")
-    prepare.prepare_persons_from_records(recs, f"{root}/tables", as_of)
-    written = prepare.read_stored(spark, f"{root}/tables/persons")
+    root = output_path(spark, "prepare_and_report")
+    prepare.prepare_persons_from_records(recs, root, as_of)
+    written = prepare.read_stored(spark, f"{root}/persons")
     outputs = write_segment_report(written, f"{root}/reports")
     return outputs.summary.select(
         "total_users", "segment_percentage", "top_countries", "senior_users", "age_distribution")
@@ -312,7 +318,8 @@ def report_unpack_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def persons_segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored-table report, written under a run-time folder; returns the summary row."""
-    out = write_segment_report(_persons(spark, base_dir), work_path(spark, "segment_report"))
+    out = write_segment_report(_persons(spark, base_dir),
+                               f"{output_path(spark, 'segment_report')}/reports")
     return out.summary
 
 

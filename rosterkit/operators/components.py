@@ -4,7 +4,9 @@ The alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) converge in O(log^2 n) rounds to a
 forest of stars, each centred on the smallest node of its component.  Every round is a
 few aggregations and joins over the edge list; no group of neighbours is ever
-collected into one row, and lineage is cut with a reliable checkpoint every round.
+collected into one row, and lineage is cut with reliable checkpoints every round.  The
+smallest neighbours are written before rows are joined to them, so that Spark can split the
+join of a node that holds a large share of all edges.
 Rounds stop as soon as the edges form a star forest, which is checked directly, so
 input that is already a forest of stars needs no round at all.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.session import checkpoint_dir
+from rosterkit.session import checkpointed
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -23,17 +25,17 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .filter(F.col("hi") != F.col("lo")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = checkpointed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = (both.join(mins, "u").filter(F.col("v") > F.col("u"))
            .select(F.col("v").alias("a"), F.col("m").alias("b")))
     return _canonical(out)
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+def small_star(e: DataFrame) -> DataFrame:
+    mins = checkpointed(e.groupBy("hi").agg(F.min("lo").alias("m")))
     spokes = e.join(mins, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centre = mins.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(centre))
@@ -61,11 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``nodes`` has one column ``node`` (ids, any integral type); ``edges`` has ``src``
     and ``dst``.  Isolated nodes are their own component.
     """
-    checkpoint_dir(nodes.sparkSession)
-    e = _canonical(edges.select(F.col(src).cast("long").alias("a"),
-                                F.col(dst).cast("long").alias("b"))).checkpoint(eager=True)
+    e = checkpointed(_canonical(edges.select(F.col(src).cast("long").alias("a"),
+                                             F.col(dst).cast("long").alias("b"))))
     while not is_star_forest(e):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = checkpointed(small_star(checkpointed(large_star(e))))
     labelled = nodes.select(F.col(node).cast("long").alias("_n")).join(
         e.select(F.col("hi").alias("_n"), F.col("lo").alias("_c")), "_n", "left")
     return labelled.select(F.col("_n").alias(node),

@@ -58,7 +58,8 @@ def parse_records(records: DataFrame) -> DataFrame:
                                                         "lastname", "phone"]}
     reason = (
         F.when(keys.isNull(), F.lit("not_object"))
-        .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit("duplicate_key"))
+        # A key repeated at a deeper level, as in the address, has no variant form either.
+        .when((F.size(keys) != F.size(F.array_distinct(keys))) | v.isNull(), F.lit("duplicate_key"))
         .when(~_has(keys, REQUIRED_FIELDS), F.lit("missing_field"))
         .when(~F.coalesce(is_str["email"] & email_ok(email_s), F.lit(False)), F.lit("bad_email"))
         .when(~F.coalesce(is_str["birthday"] & date_ok(birthday_s), F.lit(False)), F.lit("bad_date"))

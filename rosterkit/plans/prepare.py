@@ -31,6 +31,7 @@ from rosterkit.operators.records import anonymized_columns, clean, rejected_reco
 from rosterkit.operators.response_records import RESPONSE_ORDER, parse_records
 from rosterkit.functions.validation import record_valid
 from rosterkit.schema import MASK_TOKEN, PERSONS, STORED_COLUMNS
+from rosterkit.session import checkpointed
 from rosterkit.sources.responses import envelope_records, quarantined_bodies
 from rosterkit.sources.sinks import new_version, read_current, write_version
 
@@ -180,7 +181,7 @@ def response_duplicates(parsed: DataFrame) -> DataFrame:
     """Later kept records of an identity, with the position of the first one."""
     kept = parsed.filter(F.col("reject_reason").isNull())
     order = F.struct(*[F.col(c) for c in RESPONSE_ORDER])
-    first = kept.groupBy(IDENTITY).agg(F.min(order).alias("_first"))
+    first = checkpointed(kept.groupBy(IDENTITY).agg(F.min(order).alias("_first")))
     return (kept.select(order.alias("_o"), "response_id", "position", IDENTITY)
             .join(first, IDENTITY)
             .filter(F.col("_o") > F.col("_first"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_CONF = "rosterkit.outputDir"
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -53,6 +54,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder.
+
+    Also needed before joining rows to an aggregate of themselves: Spark splits a hot join key
+    only if both sides are shuffled for the join, which it skips for a fresh aggregate.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a job leaves its tables: the folder that ``rosterkit.outputDir`` names, which
+    later runs replace and reports read, else a fresh work folder."""
+    lasting = spark.conf.get(OUTPUT_CONF, None)
+    return lasting.rstrip("/") if lasting else work_path(spark, name)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, beside the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")

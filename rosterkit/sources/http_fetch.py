@@ -22,9 +22,11 @@ from dataclasses import dataclass
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterkit.operators.fetch import chunk_plan, chunks_to_resume
 from rosterkit.schema import API_RESPONSES
+from rosterkit.session import checkpointed
 from rosterkit.sources.sinks import new_version, write_table
 
 # Statuses worth another try, as the API documents them as transient.
@@ -87,13 +89,12 @@ def _fetch_partition(transport, policy: RetryPolicy, sleep):
 
     def run(batches):
         for plan in batches:
-            out = []
-            for row in plan.itertuples(index=False):
-                out.extend(fetch_attempts(transport, policy, row.api_url, row.run_id,
-                                          row.chunk_no, row.quantity, sleep))
-            frame = pd.DataFrame(out, columns=columns)
-            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
-            yield frame
+            for row in plan.itertuples(index=False):  # one frame a chunk, as bodies are large
+                frame = pd.DataFrame(
+                    fetch_attempts(transport, policy, row.api_url, row.run_id, row.chunk_no,
+                                   row.quantity, sleep), columns=columns)
+                frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
+                yield frame
     return run
 
 
@@ -106,30 +107,50 @@ def fetch_chunks(plan: DataFrame, transport=None, policy: RetryPolicy | None = N
     return spread.mapInPandas(_fetch_partition(transport, policy, sleep), API_RESPONSES)
 
 
-def fetch_and_land(runs: DataFrame, landing_path: str, transport=None,
+def land_in_slices(plan: DataFrame, landing_path: str, transport=None,
                    policy: RetryPolicy | None = None, max_concurrent: int = 5,
-                   sleep=time.sleep) -> str:
-    """Fetch every planned chunk of ``runs`` and land the attempts as one new batch folder.
+                   sleep=time.sleep, chunks_per_batch: int = 5000) -> list[str]:
+    """Fetch the planned chunks in slices of about ``chunks_per_batch``, each landed as its own
+    batch folder; returns the folders.
 
-    Landing happens once, right after the requests: the API cannot be replayed, so every
-    later step reads the landed bodies rather than asking again.
+    The API cannot be replayed, so every later step reads the landed bodies.  If a slice fails,
+    the other slices are still fetched and stay landed, and the first error is raised at the
+    end; ``resume`` then fetches only what is missing.
     """
-    plan = chunk_plan(runs, keep=["api_url"])
-    attempts = fetch_chunks(plan, transport, policy, max_concurrent, sleep)
-    return write_table(attempts, f"{landing_path.rstrip('/')}/batch={new_version()}")
+    plan = checkpointed(plan.select("run_id", "chunk_no", "quantity", "api_url"))
+    slices = -(-plan.count() // chunks_per_batch) or 1
+    landed, errors = [], []
+    for number in range(slices):
+        part = plan.filter(F.pmod(F.xxhash64("run_id", "chunk_no"), F.lit(slices)) == number)
+        attempts = fetch_chunks(part, transport, policy, max_concurrent, sleep)
+        try:
+            landed.append(write_table(attempts, f"{landing_path.rstrip('/')}/batch={new_version()}"))
+        except Exception as error:
+            errors.append(error)
+    if errors:
+        raise errors[0]
+    return landed
+
+
+def fetch_and_land(runs: DataFrame, landing_path: str, transport=None,
+                   policy: RetryPolicy | None = None, max_concurrent: int = 5,
+                   sleep=time.sleep, chunks_per_batch: int = 5000) -> list[str]:
+    """Fetch every planned chunk of ``runs`` and land the attempts; see ``land_in_slices``."""
+    return land_in_slices(chunk_plan(runs, keep=["api_url"]), landing_path, transport, policy,
+                          max_concurrent, sleep, chunks_per_batch)
 
 
 def resume(runs: DataFrame, landed: DataFrame, landing_path: str, transport=None,
            policy: RetryPolicy | None = None, max_concurrent: int = 5,
-           sleep=time.sleep) -> str:
-    """Fetch only planned chunks without a succeeded response; land them as a new batch.
+           sleep=time.sleep, chunks_per_batch: int = 5000) -> list[str]:
+    """Fetch only planned chunks without a succeeded response; land them as new batches.
 
     Earlier landed batches are left exactly as they are.
     """
     todo = chunks_to_resume(runs, landed).join(
         runs.select("run_id", "api_url"), "run_id")
-    attempts = fetch_chunks(todo, transport, policy, max_concurrent, sleep)
-    return write_table(attempts, f"{landing_path.rstrip('/')}/batch={new_version()}")
+    return land_in_slices(todo, landing_path, transport, policy, max_concurrent, sleep,
+                          chunks_per_batch)
 
 
 def read_landed(spark, landing_path: str) -> DataFrame:

@@ -21,6 +21,8 @@ NOT_OBJECT = "not_object"
 NO_DATA = "no_data"
 _KIND_CODES = {OK: 0, NOT_JSON: 1, NOT_OBJECT: 2, NO_DATA: 3}
 
+# A quoted string between brackets or commas, so an element of some array.
+_STRING_ELEMENT = r'[\[,]\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+[,\]]'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -33,12 +35,24 @@ def _complete_values(body: Column, schema: str) -> Column:
     return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", _STRICT)
 
 
+def _with_quotes(texts: Column, body: Column) -> Column:
+    """Elements that are JSON strings get back the quotes that ``from_json`` takes off.
+
+    Few bodies hold such elements, so only those that may are parsed once more.  A body that
+    also repeats a key has no variant form; its strings stay without quotes.
+    """
+    typed = F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+    quoted = F.zip_with(texts, typed, lambda text, value: F.when(
+        F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text))
+    return F.when(body.rlike(_STRING_ELEMENT) & typed.isNotNull(), quoted).otherwise(texts)
+
+
 def data_array(body="body") -> Column:
     """The ``data`` array of a body as JSON texts, NULL unless the body is one complete JSON
     object with an array under data."""
     b = F.col(body) if isinstance(body, str) else body
     values = _complete_values(b, "struct<data:array<string>>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)).getField("data"))
+    return F.when(F.size(values) == 1, _with_quotes(F.get(values, F.lit(0)).getField("data"), b))
 
 
 def body_kind(body="body") -> Column:

@@ -3,6 +3,8 @@
 import json
 import tempfile
 
+import pytest
+
 from rosterkit.operators.fetch import chunk_status
 from rosterkit.sources.http_fetch import RetryPolicy, fetch_and_land, read_landed, resume
 
@@ -119,3 +121,24 @@ def test_process_pipeline_lands_then_prepares(spark):
     counts = result.stage_counts.first()
     assert (counts.fetched, counts.valid, counts.cleaned, counts.duplicates, counts.stored) == (
         4, 4, 4, 3, 1)
+
+
+class BrokenOnceApi(SteadyApi):
+    """Made-up API for the test: an answer of a wrong type, which can't be landed, fails its task."""
+
+    def get(self, url, params, timeout):
+        status, body = super().get(url, params, timeout)
+        return ("no number" if params["_quantity"] == 7 else status), body
+
+
+def test_a_failed_slice_leaves_the_others_landed(spark):
+    runs = spark.createDataFrame([(1, "http://api.invalid/p", 207, 10)],
+                                 "run_id long, api_url string, total_quantity int, chunk_size int")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(Exception):
+        fetch_and_land(runs, land, BrokenOnceApi(), chunks_per_batch=5)
+    landed = {r.chunk_no for r in read_landed(spark, land).collect()}
+    assert landed and 20 not in landed
+    resume(runs, read_landed(spark, land), land, SteadyApi(), chunks_per_batch=5)
+    chunks = [r.chunk_no for r in read_landed(spark, land).collect()]
+    assert sorted(chunks) == list(range(21))  # each once: landed chunks aren't fetched again

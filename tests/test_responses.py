@@ -1,6 +1,7 @@
 """Landed response bodies: classification, unnesting, key checks and the record job."""
 
 import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,35 @@ def test_bodies_must_be_one_complete_json_value(spark):
         "body", body_kind("body").alias("kind"), F.size(data_array("body")).alias("n")).collect()}
     assert {b: k for b, (k, _) in got.items()} == bodies
     assert got['{"data":[{"id":1}]}'][1] == 1
+
+
+def test_elements_keep_their_json_type(spark):
+    person = json.dumps(rec(1))
+    data = ["abc", "123", 123, "true", True, [1], "[1]", 'say "x", ', "", person, rec(2)]
+    df = responses_df(spark, [response(1, json.dumps({"data": data}))])
+    rows = sorted(resp.json_envelope_unnest(df).collect(), key=lambda r: r.position)
+    assert [json.loads(r.record) for r in rows] == data
+    kept = response_record_rows(df).filter("reject_reason is null").collect()
+    assert [r.position for r in kept] == [10]  # the text that looks like a person is no object
+
+
+def test_a_key_repeated_in_the_address_is_reported_as_such(spark):
+    text = json.dumps(rec(1)).replace('"city": "Town"', '"city": "Town", "city": "Village"')
+    rows = response_record_rows(responses_df(spark, [response(1, '{"data": [' + text + "]}")]))
+    assert [r.reject_reason for r in rows.collect()] == ["duplicate_key"]
+
+
+def test_duplicates_and_reject_reasons_per_run(spark):
+    from rosterkit import jobs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [response(1, body([rec(1), rec(1, id=9), rec(2)])),
+            response(2, body([rec(2, id=7), rec(3, email="none")]), chunk_no=1),
+            response(3, body([rec(1)]), run_id=2)]
+    responses_df(spark, rows).write.parquet(f"{folder}/api_responses.parquet")
+    later = {(r.response_id, r.position): (r.first_response_id, r.first_position)
+             for r in jobs.response_duplicate_records(spark, folder).collect()}
+    assert later == {(1, 1): (1, 0), (2, 0): (1, 2), (3, 0): (1, 0)}
+    reasons = {(r.run_id, r.reason): (r.records, r.responses)
+               for r in jobs.response_reject_reason_counts(spark, folder).collect()}
+    assert reasons == {(1, "valid"): (4, 2), (1, "bad_email"): (1, 1), (2, "valid"): (1, 1)}
