@@ -1,14 +1,13 @@
-"""Similarity join of whole texts: Jaccard of word 5-grams, found with a MinHash LSH forest.
+"""Similarity join of whole texts: Jaccard of word 5-grams, found with MinHash LSH.
 
-Every text gets MinHash values for several trees.  A tree is a sorted prefix trie of these
-values: texts that share a long prefix stand side by side.  The prefix that must match is
-shortened from the full depth until a pair at the threshold is met in some tree with the
-wanted recall (``prefix_depth``).  Inside a prefix each text is linked to its neighbour in
-sorted order, which shares the longest prefix with it, and to the smallest document.  Each
-link is then verified on the exact sets of n-grams.
+Every text gets MinHash values for several trees.  Texts whose first values in a tree agree
+share a bucket.  How many must agree is the same everywhere: as many as still let a pair at
+the threshold meet in some tree with the wanted recall (``prefix_depth``).
 
-Links rather than pairs are made, so a group of thousands of near copies costs links in
-proportion to its size; the class of a document is its connected component.
+In a bucket of few texts every two are a candidate pair, verified on the exact sets of n-grams.
+Texts that larger buckets connect are a family.  Every two texts of a family are compared as
+well, block by block, and only counts and one link for each text leave a block, so the rows
+grow with the texts of a family and not with its pairs.
 """
 
 from __future__ import annotations
@@ -19,13 +18,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.llm.neighbour_links import SCHEMA, LocalLinks, link_representatives
 from rosterkit.llm.text_columns import (BoundedCache, hash_cache, mix, shingles, signed, slices,
                                         text_bytes, word_hashes)
 from rosterkit.operators.components import connected_components
 from rosterkit.session import work_path
 
-EXTRA_DEPTH = 2  # levels below the matched prefix that only order the texts
+SMALL = 8  # texts of a bucket that are paired row by row; larger buckets make families
+BLOCK_TEXTS, BLOCK_CHARS = 1000, 8_000_000  # of a family's block, about
+COMMON = 32  # texts that hold an n-gram which is counted by matrix product
 
 
 def prefix_depth(threshold: float, trees: int, recall: float, deepest: int = 12) -> int:
@@ -49,9 +49,7 @@ def _minima(grams: np.ndarray, starts: np.ndarray, functions: int) -> np.ndarray
 
 
 def _sketches(docs: DataFrame, gram: int, trees: int, depth: int) -> DataFrame:
-    """doc_id, text_key (equal for equal word sequences), and each tree's bucket and place."""
-    levels = depth + EXTRA_DEPTH
-
+    """doc_id, text_key (equal for equal word sequences), and each tree's bucket."""
     def run(batches):
         cache = hash_cache()
         for part in slices(batches):
@@ -60,36 +58,20 @@ def _sketches(docs: DataFrame, gram: int, trees: int, depth: int) -> DataFrame:
             has = np.flatnonzero(np.diff(starts))
             if not len(has):
                 continue
-            minima = _minima(grams, starts[has], trees * levels).reshape(trees, levels, -1)
+            minima = _minima(grams, starts[has], trees * depth).reshape(trees, depth, -1)
             buckets = np.repeat(np.arange(trees, dtype=np.uint64)[:, None], len(has), 1)
             for level in range(depth):
                 buckets = mix(buckets * np.uint64(0x100000001B3) + minima[:, level])
-            places = (minima[:, depth].astype(np.uint64) << np.uint64(32)) | minima[:, depth + 1]
             keys = [xxhash.xxh3_128_digest(words[word_starts[i]:word_starts[i + 1]].tobytes())
                     for i in has]
-            as_lists = [pa.ListArray.from_arrays(
+            lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, len(has) * trees + 1, trees, dtype=np.int32)),
-                pa.array(signed(np.ascontiguousarray(x.T)).ravel())) for x in (buckets, places)]
+                pa.array(signed(np.ascontiguousarray(buckets.T)).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(has)), pa.array(keys, pa.binary()), *as_lists],
-                ["doc_id", "text_key", "buckets", "places"])
-
-    return docs.mapInArrow(
-        run, "doc_id long, text_key binary, buckets array<long>, places array<long>")
-
-
-def _forest_links(texts: DataFrame) -> DataFrame:
-    def run(batches):
-        found = LocalLinks(by_place=False)
-        for batch in batches:
-            if batch.num_rows:
-                docs = batch.column("doc_id").to_numpy()
-                buckets, places = (batch.column(c).flatten().to_numpy()
-                                   for c in ("buckets", "places"))
-                yield from found.add(buckets, places, np.repeat(docs, len(buckets) // len(docs)))
-        yield from found.flush()
+                [part.column("doc_id").take(pa.array(has)), pa.array(keys, pa.binary()), lists],
+                ["doc_id", "text_key", "buckets"])
 
-    return texts.select("doc_id", "buckets", "places").mapInArrow(run, SCHEMA)
+    return docs.mapInArrow(run, "doc_id long, text_key binary, buckets array<long>")
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -118,14 +100,110 @@ def verified_links(links: DataFrame, docs: DataFrame, gram: int, threshold: floa
             .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
+def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which two of ``sets`` (arrays of distinct values) reach ``threshold``, as a square of booleans."""
+    n, lengths = len(sets), np.array([len(x) for x in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), lengths)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    _, column, held = np.unique(values, return_inverse=True, return_counts=True)
+    rare = held[column] <= COMMON
+    both = np.zeros((n, n), np.float64)
+    here, of = column[rare], owner[rare]
+    for k in range(1, min(COMMON, len(here))):
+        same = np.flatnonzero(here[k:] == here[:-k])
+        if not len(same):
+            break
+        both += np.bincount(of[same] * n + of[same + k], minlength=n * n).reshape(n, n)
+    both += both.T
+    here, of = np.unique(column[~rare], return_inverse=True)[1], owner[~rare]
+    for first in range(0, here[-1] + 1 if len(here) else 0, 4096):
+        part = slice(*np.searchsorted(here, [first, first + 4096]))
+        holds = np.zeros((n, 4096), np.float32)
+        holds[of[part], here[part] - first] = 1
+        both += holds @ holds.T
+    return both / np.maximum(lengths[:, None] + lengths - both, 1) >= threshold
+
+
+def _linked(similar: np.ndarray) -> np.ndarray:
+    """The first member of each one's connected component."""
+    root = np.full(len(similar), -1)
+    for i in range(len(similar)):
+        reached = np.array([i]) if root[i] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            root[reached] = i
+            reached = np.flatnonzero(similar[reached].any(0) & (root < 0))
+    return root
+
+
+def _family_links(members: DataFrame, gram: int, threshold: float) -> DataFrame:
+    """For texts (family, doc_id, text): a text, one it is connected with, and its number of links.
+
+    A text has a row for each two blocks in which it has links; their numbers add up.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        docs, words = table.column("doc_id").to_numpy(), hash_cache()
+        similar = similar_sets([np.unique(shingles(*word_hashes([t], words), gram)[0])
+                                for t in text_bytes(table.column("text").combine_chunks())], threshold)
+        own = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))  # an id may have several texts
+        if len(own) < len(docs):
+            similar = np.logical_or.reduceat(np.logical_or.reduceat(similar, own, 0), own, 1)
+        docs, block = docs[own], table.column("block").to_numpy()[own]
+        if table["low"][0] != table["high"][0]:
+            similar &= block[:, None] != block  # pairs inside a block are counted by themselves
+        np.fill_diagonal(similar, False)
+        n = similar.sum(1)
+        has = np.flatnonzero(n)
+        return pa.table({"a": docs[has], "b": docs[_linked(similar)[has]], "n": n[has]})
+
+    blocks = members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.char_length("text")) / BLOCK_CHARS)).alias("blocks"))
+    dealt = (members.join(blocks, "family")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return (dealt.select("family", "doc_id", "text", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+            .groupBy("family", "low", "high").applyInArrow(compare, "a long, b long, n long"))
+
+
+def _all_links(texts: DataFrame, docs: DataFrame, gram: int, threshold: float, folder: str) -> DataFrame:
+    """Rows (a, b, n): text a is connected with b; the n of a text add up to its similar texts."""
+    spark = docs.sparkSession
+    rows = texts.select("doc_id", F.explode("buckets").alias("bucket"))
+    (rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("least"))
+     .filter("size > 1").write.parquet(f"{folder}/buckets"))
+    rows.join(spark.read.parquet(f"{folder}/buckets"), "bucket").write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+
+    large = met.filter(F.col("size") > SMALL)
+    connected_components(large.select(F.col("doc_id").alias("node")).distinct(), large, src="doc_id",
+                         dst="least", component="family").write.parquet(f"{folder}/families")
+    families = spark.read.parquet(f"{folder}/families")
+    docs.join(families.withColumnRenamed("node", "doc_id"), "doc_id").select(
+        "family", "doc_id", "text").write.parquet(f"{folder}/members")
+    inside = _family_links(spark.read.parquet(f"{folder}/members"), gram, threshold)
+
+    pairs = (met.filter(F.col("size") <= SMALL).groupBy("bucket").agg(F.collect_list("doc_id").alias("docs"))
+             .select(F.expr("inline(flatten(transform(docs, a -> transform(filter(docs, b -> b > a), "
+                            "b -> struct(a as a, b as b)))))")).distinct())
+    apart = (pairs.join(families.toDF("a", "family_a"), "a", "left")
+             .join(families.toDF("b", "family_b"), "b", "left")
+             .filter("family_a is null or family_b is null or family_a != family_b").select("a", "b"))
+    apart = verified_links(apart, docs, gram, threshold).distinct()
+    both_ways = apart.select(F.expr("inline(array(struct(a as a, b as b, 1L as n), struct(b as a, a as b, 1L as n)))"))
+    inside.unionByName(both_ways).write.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
+
+
 def similar_text_classes(docs: DataFrame, gram: int = 5, threshold: float = 0.8,
                          trees: int = 16, recall: float = 0.999) -> DataFrame:
     """Class of near-duplicate texts for every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row for
     each distinct doc_id: ``doc_id``, ``class_id`` (smallest doc_id of the class),
-    ``n_copies`` (documents with the same words, itself included) and ``n_links`` (verified
-    links of its text to other texts).  Null and empty texts, and texts without any word,
+    ``n_copies`` (documents with the same words, itself included) and ``n_links`` (other
+    texts that its text is similar to).  Null and empty texts, and texts without any word,
     are alone in their class.  Rows without a doc_id can't be named and are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(
@@ -136,19 +214,15 @@ def similar_text_classes(docs: DataFrame, gram: int = 5, threshold: float = 0.8,
     _sketches(docs, gram, trees, depth).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     texts = sketches.groupBy("text_key").agg(
-        F.min(F.struct("doc_id", "buckets", "places")).alias("first"),
+        F.min(F.struct("doc_id", "buckets")).alias("first"),
         F.count_distinct("doc_id").alias("n_copies"))
     texts.select("text_key", "n_copies", "first.*").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    _forest_links(texts).write.parquet(f"{folder}/local-links")
-    links = link_representatives(spark.read.parquet(f"{folder}/local-links"), by_place=False)
-    verified_links(links, docs, gram, threshold).distinct().write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = _all_links(texts, docs, gram, threshold, folder)
 
     classes = connected_components(texts.select(F.col("doc_id").alias("node")).distinct(), links,
                                    src="a", dst="b")
-    degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
-              .groupBy("node").agg(F.count("*").alias("n_links")))
+    degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
     by_text = (texts.select("text_key", "n_copies", F.col("doc_id").alias("node"))
                .join(classes, "node").join(degree, "node", "left")
                .select("text_key", "n_copies", "component", F.coalesce("n_links", F.lit(0)).alias("n_links")))

@@ -39,6 +39,19 @@ def test_similar_texts(spark):
     assert similar_texts.similar_text_classes(table(spark, texts).limit(0)).count() == 0
 
 
+def test_similar_texts_link_every_two_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 25)
+    base, texts = words(200, 1), []
+    for i in range(80):
+        at = random.Random(i).randrange(195)
+        texts.append(base[:at] + [f"x{i}"] + base[at + 1:] + words(i % 20, i))
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    expected = [sum(len(a & b) / len(a | b) >= 0.8 for b in sets) - 1 for a in sets]
+    got = by_id(similar_texts.similar_text_classes(table(spark, [" ".join(t) for t in texts])))
+    assert [got[i]["n_links"] for i in range(80)] == expected
+    assert {r["class_id"] for r in got.values()} == {0}
+
+
 def test_repeated_passages_leave_one_copy(spark):
     shared = " ".join(words(70, 3))
     texts = [f"{' '.join(words(60, i))} {shared} {' '.join(words(40, i + 50))}" for i in range(4)]
