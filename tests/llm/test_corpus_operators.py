@@ -64,6 +64,13 @@ def test_repeated_passages_leave_one_copy(spark):
     assert " ".join(words(60, 2)) in kept[2]["text"] and " ".join(words(40, 52)) in kept[2]["text"]
 
 
+def test_repeated_passages_are_found_behind_a_common_phrase(spark):
+    phrase = words(49, 900)
+    texts = [" ".join(words(30, i) + phrase + words(11, 500 + i % 20) + words(30, 100 + i)) for i in range(40)]
+    found = {(r["first_doc_id"], r["doc_id"]) for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {(i, i + 20) for i in range(20)}
+
+
 def test_compact_windows_match_their_definition():
     values = np.random.default_rng(1).permutation(300).astype(np.uint64) + np.uint64(1)
     values[[0, 120, 299]] = 0
