@@ -20,6 +20,7 @@ from rosterkit.llm.quality import fit_quality_model, score_quality
 from rosterkit.llm.repeated_passages import repeated_passages
 from rosterkit.llm.similar_texts import similar_text_classes
 from rosterkit.llm.token_counts import count_tokens
+from rosterkit.llm.token_ids import decode_ids, encode_texts
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -84,3 +85,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_languages(docs.filter(_fold(4) != 2))
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_token_ids(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids and of the text that they decode to."""
+    file = _tokenizer(tokenizers, "byte_bpe_50k.json")
+    decoded = decode_ids(encode_texts(_table(spark, base_dir, "documents"), file), file)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
