@@ -98,6 +98,16 @@ def numbered_words(docs: DataFrame, tokenizer_file: str, buckets: int) -> DataFr
         run, f"slice long, bucket int, data binary, bucket_of binary, doc_id array<{kind}>, n_words array<int>")
 
 
+def _stored_by_slice(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` as a stored table that needs no shuffle to be joined on ``slice``."""
+    spark, folder = rows.sparkSession, work_path(rows.sparkSession, "numbered-words")
+    name = f"numbered_words_{folder[-12:]}"
+    rows.write.bucketBy(buckets, "slice").option("path", folder).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files are outside the warehouse
+    return stored
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row of ``docs`` (doc_id, text).
 
@@ -108,9 +118,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
-    folder = work_path(spark, "numbered-words")
-    numbered_words(docs, tokenizer_file, int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(folder)
-    stored = spark.read.parquet(folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = _stored_by_slice(numbered_words(docs, tokenizer_file, buckets), buckets)
     content = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def encode(words: pa.Table) -> pa.Table:
