@@ -17,6 +17,7 @@ from rosterkit.llm.language import fit_languages, identify_languages
 from rosterkit.llm.packing import pack_documents
 from rosterkit.llm.page_text import extract_page_text
 from rosterkit.llm.quality import fit_quality_model, score_quality
+from rosterkit.llm.ranked_search import build_index, search
 from rosterkit.llm.repeated_passages import repeated_passages
 from rosterkit.llm.similar_texts import similar_text_classes
 from rosterkit.llm.token_counts import count_tokens
@@ -95,3 +96,8 @@ def document_token_ids(spark: SparkSession, base_dir: str, tokenizers: str | Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return search(build_index(_table(spark, base_dir, "documents")), _table(spark, base_dir, "benchmark"))
