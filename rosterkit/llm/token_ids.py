@@ -14,6 +14,8 @@ import json
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
@@ -27,11 +29,20 @@ from rosterkit.llm.text_columns import slices
 from rosterkit.session import work_path
 
 SLICE_BYTES = 16 << 20  # text whose words are numbered together
+SLICE_IDS = 1 << 20  # ids decoded together
 #: White space as Unicode defines it; Python's \s has four characters more.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+@lru_cache(1)  # a Python worker runs many tasks
+def _tokenizer(content: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _special(tokenizer: Tokenizer) -> list[str]:
     return [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
@@ -123,9 +134,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     content = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def encode(words: pa.Table) -> pa.Table:
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(content.value)
         known: dict[str, bytes] = {}
         out = []
         for data in words.column("data").to_pylist():
@@ -175,6 +184,15 @@ def vocabulary_pieces(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(pieces, pa.binary())
 
 
+def _id_slices(batches) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into slices of about ``SLICE_IDS`` ids; an array is never cut."""
+    for batch in batches:
+        piece = batch.column("ids").offsets.to_numpy()[:-1] // SLICE_IDS
+        starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, what the ids stand for, special tokens included.
 
@@ -187,15 +205,16 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         table = pieces.value
-        for batch in batches:
+        for batch in _id_slices(batches):
             lists = batch.column("ids")
-            ids = lists.values.fill_null(-1).to_numpy(zero_copy_only=False)
-            known = pa.array(ids, pa.int64(), mask=(ids < 0) | (ids >= len(table)))
+            first, last = lists.offsets[0].as_py(), lists.offsets[-1].as_py()
+            ids = lists.values[first:last].fill_null(-1).to_numpy(zero_copy_only=False)
+            known = pa.array(ids, pa.int32(), mask=(ids < 0) | (ids >= len(table)))
             found = table.take(known).fill_null(b"")
             sizes = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1, found.offset * 4)
             data = found.buffers()[2]
             data = data.to_pybytes() if data else b""
-            ends = sizes[lists.offsets.to_numpy()].tolist()
+            ends = sizes[lists.offsets.to_numpy() - first].tolist()
             texts = [data[a:b].decode("utf-8", "replace") if ok else None
                      for a, b, ok in zip(ends, ends[1:], lists.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays(

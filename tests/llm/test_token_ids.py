@@ -26,6 +26,7 @@ def texts():
 
 def test_ids_and_texts_equal_the_tokenizers(spark, monkeypatch):
     monkeypatch.setattr(token_ids, "SLICE_BYTES", 2000)  # many slices share words
+    monkeypatch.setattr(token_ids, "SLICE_IDS", 50)
     file, own = byte_level()
     rows = [(i // 2, t, "a", "b") for i, t in enumerate(texts())]  # every id occurs twice
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, slice string")
