@@ -32,7 +32,7 @@ from rosterkit.operators.response_records import RESPONSE_ORDER, parse_records
 from rosterkit.functions.validation import record_valid
 from rosterkit.schema import MASK_TOKEN, PERSONS, STORED_COLUMNS
 from rosterkit.session import checkpointed
-from rosterkit.sources.responses import envelope_records, quarantined_bodies
+from rosterkit.sources.responses import bodies_without_records, envelope_records, landed_elements
 from rosterkit.sources.sinks import new_version, read_current, write_version
 
 
@@ -195,16 +195,18 @@ def prepare_persons_from_responses(responses: DataFrame, out_dir: str, as_of=Non
     """Run the response-body job and write every table under ``out_dir``.
 
     Tables, each a new version named by this run: ``quarantined_bodies`` (unparseable
-    successful bodies with the reason), ``_parsed_records``, ``rejected`` (records with
-    the reason), ``duplicates``, ``persons``, ``persons_profile`` and ``stage_counts``.
+    successful bodies with the reason), ``_parsed_records`` (both, as they were parsed once),
+    ``rejected`` (records with the reason), ``duplicates``, ``persons``, ``persons_profile`` and ``stage_counts``.
     """
     spark = responses.sparkSession
     out = out_dir.rstrip("/")
     version = new_version()
-    write_version(quarantined_bodies(responses), f"{out}/quarantined_bodies", version)
-    parsed_path = write_version(
-        response_record_rows(responses).drop("record"), f"{out}/_parsed_records", version)
-    parsed = spark.read.parquet(parsed_path)
+    elements = parse_records(landed_elements(responses))
+    staged = spark.read.parquet(write_version(
+        elements.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))),
+        f"{out}/_parsed_records", version))
+    write_version(bodies_without_records(staged), f"{out}/quarantined_bodies", version)
+    parsed = staged.filter(F.col("reason").isNull()).drop("reason", "record")
     rejected_path = write_version(
         parsed.filter(F.col("reject_reason").isNotNull())
         .select("response_id", "run_id", "chunk_no", "position", "reject_reason"),

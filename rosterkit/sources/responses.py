@@ -1,15 +1,16 @@
 """Landed API responses: body classification, record unnesting and schema-drift checks.
 
-A body is parsed with Spark's JSON functions only.  ``json_object_keys`` tells a JSON
-object from anything else, ``from_json`` with a ``data array<string>`` schema yields the
-records as JSON text, and a record object's own keys (repeats included) come from
-``json_object_keys`` on that text, so a repeated key inside one record never spoils the
-rest of the body.  Bodies are large, so per-response facts are computed map-side and
-only small rows are shuffled when copies of a response are collapsed.
+A body is parsed once, where it is read, with Spark's JSON functions only: ``parsed_body``
+gives its kind and its records as JSON text.  A record object's own keys (repeats included)
+come from ``json_object_keys`` on that text, so a repeated key inside one record never spoils
+the rest of the body.  Bodies are large, so none is ever shuffled: landed copies of a response
+are dropped after its facts or records are taken from it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ NOT_OBJECT = "not_object"
 NO_DATA = "no_data"
 _KIND_CODES = {OK: 0, NOT_JSON: 1, NOT_OBJECT: 2, NO_DATA: 3}
 
-# A quoted string between brackets or commas, so an element of some array.
-_STRING_ELEMENT = r'[\[,]\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+[,\]]'
+_IN_QUOTES = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# A quoted string between brackets or commas, so an element of some array; or a huge exponent.
+_INEXACT = rf'[\[,]\s*+"{_IN_QUOTES}"\s*+[,\]]|[0-9][eE]\+?[0-9]{{3,}}+\s*+[,\]}}]'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,33 +37,54 @@ def _complete_values(body: Column, schema: str) -> Column:
     return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", _STRICT)
 
 
-def _with_quotes(texts: Column, body: Column) -> Column:
-    """Elements that are JSON strings get back the quotes that ``from_json`` takes off.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _elements(body: Column, key: str = "data") -> Column:
+    """The texts of the array under ``key`` of a body that is one complete JSON object."""
+    return _once(_complete_values(body, f"struct<`{key}`:array<string>>"),
+                 lambda values: F.when(F.size(values) == 1, F.get(values, F.lit(0)).getField(key)))
 
-    Few bodies hold such elements, so only those that may are parsed once more.  A body that
-    also repeats a key has no variant form; its strings stay without quotes.
+
+def _exact_elements(body: Column) -> Column:
+    """``_elements`` of a valid body with the JSON type of every element kept.
+
+    ``from_json`` takes the quotes off an element that is a string, so that its text may look
+    like an object, and writes a number beyond the range of doubles as a quoted word.  Here,
+    all strings of the body get a mark first, which tells them from both and then goes.
     """
-    typed = F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
-    quoted = F.zip_with(texts, typed, lambda text, value: F.when(
-        F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text))
-    return F.when(body.rlike(_STRING_ELEMENT) & typed.isNotNull(), quoted).otherwise(texts)
+    marked = F.regexp_replace(body, f'"({_IN_QUOTES})"', '"~$1"')
 
+    def restored(text: Column) -> Column:
+        numbers = F.regexp_replace(text, '"(-?)Infinity"', "$11e999")
+        as_json = F.to_json(F.array(F.substr(text, F.lit(2))))
+        return (F.when(text.startswith("~"), F.substr(as_json, F.lit(2), F.length(as_json) - 2))
+                .otherwise(F.regexp_replace(numbers, f'"~({_IN_QUOTES})"', '"$1"')))
 
-def data_array(body="body") -> Column:
-    """The ``data`` array of a body as JSON texts, NULL unless the body is one complete JSON
-    object with an array under data."""
-    b = F.col(body) if isinstance(body, str) else body
-    values = _complete_values(b, "struct<data:array<string>>")
-    return F.when(F.size(values) == 1, _with_quotes(F.get(values, F.lit(0)).getField("data"), b))
+    return F.transform(_elements(marked, "~data"), restored)
 
 
-def body_kind(body="body") -> Column:
-    """'ok' for an object with an array under data, else why it yields no records."""
+def parsed_body(body="body", exact: bool = True) -> Column:
+    """``kind`` and ``data`` of a body.
+
+    ``data`` has the elements of its data array as JSON texts, and is NULL unless the body is
+    one complete JSON object with an array under data.  ``kind`` is 'ok' then, else why it
+    yields no records.  Only the few bodies with unusual elements are parsed a second time;
+    where the texts don't matter, ``exact=False`` saves the search for them.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    is_json = F.coalesce(F.size(_complete_values(b, "string")) == 1, F.lit(False))
-    return (F.when(data_array(b).isNotNull(), F.lit(OK))
-            .when(is_json & F.json_object_keys(b).isNotNull(), F.lit(NO_DATA))
-            .when(is_json, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
+
+    def described(data: Column) -> Column:
+        is_json = F.coalesce(F.size(_complete_values(b, "string")) == 1, F.lit(False))
+        kind = (F.when(data.isNotNull(), F.lit(OK))
+                .when(~is_json, F.lit(NOT_JSON))
+                .when(F.json_object_keys(b).isNotNull(), F.lit(NO_DATA)).otherwise(F.lit(NOT_OBJECT)))
+        texts = F.when(data.isNotNull() & b.rlike(_INEXACT), _exact_elements(b)).otherwise(data) if exact else data
+        return F.struct(kind.alias("kind"), texts.alias("data"))
+
+    return _once(_elements(b), described)
 
 
 def _kind_code(kind: Column) -> Column:
@@ -85,12 +108,11 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     Bodies are parsed where they are read; copies of a response are identical, so only
     the small outcome rows are shuffled to collapse them.
     """
-    ok_status = F.col("status_code") == 200
-    kind = F.when(ok_status, body_kind("body"))
-    received = F.when(kind == OK, F.size(data_array("body")))
-    small = responses.select(
+    facts = _once(parsed_body("body", exact=False), lambda body: F.struct(
+        _kind_code(body.getField("kind")).alias("kind"), F.size(body.getField("data")).alias("received")))
+    small = responses.withColumn("_facts", F.when(F.col("status_code") == 200, facts)).select(
         "response_id", "run_id", "chunk_no", "attempt", "requested_quantity", "status_code",
-        "fetched_at", _kind_code(kind).alias("_kind"), received.cast("int").alias("received"))
+        "fetched_at", F.col("_facts.kind").alias("_kind"), F.col("_facts.received").alias("received"))
     collapsed = small.groupBy("response_id").agg(
         *[F.first(c).alias(c) for c in small.columns if c != "response_id"])
     return collapsed.select(
@@ -99,27 +121,30 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         F.coalesce(F.col("_kind") == 0, F.lit(False)).alias("succeeded"))
 
 
-def distinct_ok_responses(responses: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Status-200 responses, one landed copy each, with their body.
+def landed_elements(responses: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """One row per element of the data array of each distinct successful response.
 
-    The bodies are hash-partitioned by response id into a fixed number of partitions
-    (the session's shuffle partitions unless given); the de-duplication reuses that
-    partitioning, and parsing, the expensive part, is spread over all of them instead
-    of being coalesced into a few partitions because the bodies are few but large.
+    Columns: response_id, run_id, chunk_no, fetched_at, reason (NULL), position, record.  A body
+    that yields no records gives one row: the reason, position 0 and the body itself as the
+    record.  The rows are spread over a fixed number of partitions (the session's shuffle
+    partitions unless given), so that checking records, the expensive part, isn't left to a few
+    tasks because the bodies are few but large.
     """
-    spark = responses.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (responses.filter(F.col("status_code") == 200)
-            .select("response_id", "run_id", "chunk_no", "fetched_at", "body")
-            .repartition(n, "response_id")
-            .dropDuplicates(["response_id"]))
+    n = num_partitions or int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parsed = responses.filter(F.col("status_code") == 200).select(
+        "response_id", "run_id", "chunk_no", "fetched_at", "body", parsed_body("body").alias("_parsed"))
+    elements = parsed.select(
+        "response_id", "run_id", "chunk_no", "fetched_at",
+        F.when(F.col("_parsed.kind") != OK, F.col("_parsed.kind")).alias("reason"),
+        F.posexplode(F.coalesce("_parsed.data", F.array("body"))).alias("position", "record"))
+    distinct = elements.repartition(n, "response_id", "position").dropDuplicates(["response_id", "position"])
+    return distinct.withColumn("record", F.when(  # a JSON null has no text yet
+        F.col("reason").isNull(), F.coalesce("record", F.lit("null"))).otherwise(F.col("record")))
 
 
 def envelope_records(responses: DataFrame) -> DataFrame:
-    """One row per element of the data array of each distinct successful response."""
-    ok = distinct_ok_responses(responses)
-    return ok.select("response_id", "run_id", "chunk_no", "fetched_at",
-                     F.posexplode(data_array("body")).alias("position", "record"))
+    """``landed_elements`` without the bodies that yield no records."""
+    return landed_elements(responses).filter(F.col("reason").isNull()).drop("reason")
 
 
 def json_envelope_unnest(responses: DataFrame) -> DataFrame:
@@ -136,16 +161,14 @@ def malformed_responses(responses: DataFrame) -> DataFrame:
 
 
 def quarantined_bodies(responses: DataFrame) -> DataFrame:
-    """The bodies behind ``malformed_responses``, one copy each, for the quarantine table.
+    """The bodies behind ``malformed_responses``, one copy each, for the quarantine table."""
+    return bodies_without_records(landed_elements(responses))
 
-    Bodies are classified where they are read, so only the (rare) malformed ones are
-    shuffled to drop landed copies.
-    """
-    bad = (responses.filter(F.col("status_code") == 200)
-           .select("response_id", "run_id", "chunk_no", "fetched_at",
-                   body_kind("body").alias("reason"), "body")
-           .filter(F.col("reason") != OK))
-    return bad.dropDuplicates(["response_id"])
+
+def bodies_without_records(elements: DataFrame) -> DataFrame:
+    """The quarantine table's rows among ``landed_elements``."""
+    return elements.filter(F.col("reason").isNotNull()).select(
+        "response_id", "run_id", "chunk_no", "fetched_at", "reason", F.col("record").alias("body"))
 
 
 def short_responses(responses: DataFrame) -> DataFrame:

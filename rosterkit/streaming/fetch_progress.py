@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterkit.schema import API_RESPONSES
-from rosterkit.sources.responses import OK, body_kind
+from rosterkit.sources.responses import OK, parsed_body
 from rosterkit.streaming.common import read_latest, table_stream, write_epoch
 
 
 def chunk_state(responses: DataFrame) -> DataFrame:
-    ok = (F.col("status_code") == 200) & (body_kind("body") == OK)
+    ok = (F.col("status_code") == 200) & (parsed_body("body", exact=False).getField("kind") == OK)
     return (responses.select("run_id", "chunk_no", "response_id", "fetched_at",
                              F.coalesce(ok, F.lit(False)).alias("ok"))
             .groupBy("run_id", "chunk_no")

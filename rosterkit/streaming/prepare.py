@@ -24,7 +24,7 @@ from rosterkit.operators.numbering import assign_dense_ids
 from rosterkit.operators.response_records import RESPONSE_ORDER, parse_records
 from rosterkit.plans.prepare import stored_select, unique_response_rows
 from rosterkit.schema import API_RESPONSES, MASK_TOKEN
-from rosterkit.sources.responses import OK, body_kind, data_array
+from rosterkit.sources.responses import bodies_without_records, landed_elements
 from rosterkit.sources.sinks import write_version
 from rosterkit.streaming.common import (
     append_epoch,
@@ -37,13 +37,6 @@ from rosterkit.streaming.common import (
 STORED_STREAM_COLUMNS = ["id", "email_provider", "email", "city", "country", "age_group"]
 
 
-def _batch_records(batch: DataFrame) -> DataFrame:
-    ok = batch.filter(body_kind("body") == OK)
-    recs = ok.select("response_id", "run_id", "chunk_no", "fetched_at",
-                     F.posexplode(data_array("body")).alias("position", "record"))
-    return parse_records(recs).drop("record")
-
-
 def rebuild_stored(spark: SparkSession, out_dir: str, as_of=None, start_id: int = 1,
                    token: str = MASK_TOKEN) -> str:
     parsed = read_appended(spark, f"{out_dir}/parsed_records")
@@ -61,11 +54,11 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_path: s
               .dropDuplicates(["response_id"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        kinds = batch.withColumn("reason", body_kind("body"))
-        append_epoch(kinds.filter(F.col("reason") != OK)
-                     .select("response_id", "run_id", "chunk_no", "fetched_at", "reason", "body"),
-                     f"{out}/quarantined_bodies", batch_id)
-        append_epoch(_batch_records(batch), f"{out}/parsed_records", batch_id)
+        elements = landed_elements(batch).persist()  # both tables come from one parse
+        append_epoch(bodies_without_records(elements), f"{out}/quarantined_bodies", batch_id)
+        records = elements.filter(F.col("reason").isNull()).drop("reason")
+        append_epoch(parse_records(records).drop("record"), f"{out}/parsed_records", batch_id)
+        elements.unpersist()
         if batch_id % rebuild_every == 0:
             rebuild_stored(spark, out, as_of)
 

@@ -1,6 +1,7 @@
 """Landed response bodies: classification, unnesting, key checks and the record job."""
 
 import json
+import re
 import tempfile
 
 import pytest
@@ -135,14 +136,14 @@ def test_body_kinds_match_python_json(spark, dataset):
 def test_bodies_must_be_one_complete_json_value(spark):
     from pyspark.sql import functions as F
 
-    from rosterkit.sources.responses import body_kind, data_array
+    from rosterkit.sources.responses import parsed_body
 
     # Bodies made up for the test.
     bodies = {'{"data":[{"id":1}]}': "ok", '{"data":[]} x': "not_json", "502 Bad Gateway": "not_json",
               "{'data':[]}": "not_json", '{"data":[NaN]}': "not_json", "": "not_json", "[1,2]": "not_object",
               "1,2": "not_json", "7": "not_object", '{"data":null}': "no_data", '{"code":1}': "no_data"}
     got = {r.body: (r.kind, r.n) for r in spark.createDataFrame([(b,) for b in bodies], "body string").select(
-        "body", body_kind("body").alias("kind"), F.size(data_array("body")).alias("n")).collect()}
+        "body", parsed_body("body").alias("p")).select("body", "p.kind", F.size("p.data").alias("n")).collect()}
     assert {b: k for b, (k, _) in got.items()} == bodies
     assert got['{"data":[{"id":1}]}'][1] == 1
 
@@ -177,3 +178,29 @@ def test_duplicates_and_reject_reasons_per_run(spark):
     reasons = {(r.run_id, r.reason): (r.records, r.responses)
                for r in jobs.response_reject_reason_counts(spark, folder).collect()}
     assert reasons == {(1, "valid"): (4, 2), (1, "bad_email"): (1, 1), (2, "valid"): (1, 1)}
+
+
+def test_element_types_beside_repeated_keys_and_huge_numbers(spark):
+    # made-up bodies: strings that look like objects and numbers, beside an object that repeats a key
+    person = json.dumps(rec(1))
+    elements = [person, "5", "", "~", '"~5" \\ "Infinity"', "a\nb\u00e9\u4e2d", 5, None, True, [1, "x", "~"],
+                {"a": "Infinity", "b~": ['q"~x', {"c": "~"}], "d": -0.5}]
+    repeated = '{"a": 1, "b": "~", "a": "Infinity"}'
+    texts = [json.dumps(elements)[:-1] + extra + "]" for extra in ["", ", " + repeated, ", 1e400, -2E+999"]]
+    rows = [response(i, '{"data": ' + t + "}") for i, t in enumerate(texts)]
+    got = {(r.response_id, r.position): json.loads(r.record)
+           for r in resp.json_envelope_unnest(responses_df(spark, rows)).collect()}
+    assert got == {(i, k): v for i, t in enumerate(texts) for k, v in enumerate(json.loads(t))}
+    reasons = {(r.response_id, r.position): r.reject_reason
+               for r in response_record_rows(responses_df(spark, rows)).collect()}
+    assert all(reasons[i, k] == "not_object" for i in range(3) for k in range(10))
+    assert stored_rows_from_responses(responses_df(spark, rows), "2024-06-30").count() == 0
+
+
+def test_a_body_is_parsed_once_and_never_shuffled(spark):
+    df = responses_df(spark, [response(1, body([rec(1)]))])
+    for rows in (resp.response_outcomes(df), resp.landed_elements(df)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("StructField(data,") == 1, plan
+        moved = re.findall(r"(?:Exchange|Repartition).*", rows._jdf.queryExecution().toString())
+        assert moved and not any("body#" in line for line in moved)
