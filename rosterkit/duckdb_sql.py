@@ -2,7 +2,7 @@
 
 They are written straight from the rules, independently of the Spark plans, and are
 used by the test suite to check the jobs.  Views: person_records, api_responses,
-fetch_runs, persons, report_segments.  The run date is taken the way the jobs take it:
+fetch_runs, persons, report_segments, version_log, versioned_persons.  The run date is taken the way the jobs take it:
 the date of the newest landed row.
 
 DuckDB's case mapping differs from Spark's and Python's for a few characters (dotted
@@ -416,3 +416,50 @@ SELECT r.run_id, r.status,
        CAST(r.total_quantity AS BIGINT) AS requested,
        CAST(coalesce((SELECT sum(received) FROM st WHERE st.run_id = r.run_id), 0) AS BIGINT) AS received
 FROM fetch_runs r LEFT JOIN att USING (run_id)"""
+
+# ---- versions of the stored table, and its released copy -----------------------------------
+
+_COMMITTED = """
+SELECT version_id, committed_at, row_number() OVER (ORDER BY committed_at, version_id) AS place
+FROM version_log WHERE committed_at IS NOT NULL"""
+
+STORED_TABLE_VERSIONS = f"""
+SELECT v.version_id, any_value(v.committed_at) AS committed_at, count(p.version_id) AS total_records,
+       count(DISTINCT city) AS cities, count(DISTINCT country) AS countries,
+       count(DISTINCT age_group) AS age_groups, count(DISTINCT email_provider) AS providers,
+       any_value(v.place) = (SELECT count(*) FROM ({_COMMITTED})) AS is_current
+FROM ({_COMMITTED}) v LEFT JOIN versioned_persons p USING (version_id) GROUP BY v.version_id"""
+
+_VERSION_VALUES = " UNION ALL ".join(
+    f"SELECT version_id, '{c}' AS column_name, {c} AS value FROM versioned_persons"
+    for c in ["city", "country", "age_group", "email_provider"])
+
+STORED_VERSION_CHANGES = f"""
+WITH v AS ({_COMMITTED}),
+n AS (SELECT place, column_name, value, count(*) AS users
+      FROM ({_VERSION_VALUES}) JOIN v USING (version_id) GROUP BY ALL)
+SELECT now.version_id, old.version_id AS previous_version_id, k.column_name, k.value,
+       coalesce(b.users, 0) AS previous_users, coalesce(a.users, 0) AS users
+FROM v AS now JOIN v AS old ON old.place = now.place - 1
+JOIN (SELECT DISTINCT place + d AS place, column_name, value FROM n, range(2) r(d)) k ON k.place = now.place
+LEFT JOIN n AS a ON a.place = k.place AND a.column_name = k.column_name AND a.value IS NOT DISTINCT FROM k.value
+LEFT JOIN n AS b ON b.place = k.place - 1 AND b.column_name = k.column_name
+                AND b.value IS NOT DISTINCT FROM k.value
+WHERE coalesce(a.users, 0) <> coalesce(b.users, 0)"""
+
+DISTINCT_VALUES_OVER_VERSIONS = f"""
+WITH v AS ({_COMMITTED})
+SELECT now.version_id, now.place AS versions, count(DISTINCT city) AS cities, count(DISTINCT country) AS countries,
+       count(DISTINCT age_group) AS age_groups, count(DISTINCT email_provider) AS providers
+FROM v AS now JOIN v AS old ON old.place <= now.place
+LEFT JOIN versioned_persons p ON p.version_id = old.version_id GROUP BY now.version_id, now.place"""
+
+RELEASE_K_ANONYMOUS_PERSONS = """
+WITH a AS (SELECT id, country, age_group, email_provider,
+                  CASE WHEN count(*) OVER (PARTITION BY city, country, age_group, email_provider) < 5
+                       THEN '****' ELSE city END AS city FROM persons),
+b AS (SELECT id, city, age_group, email_provider,
+             CASE WHEN count(*) OVER (PARTITION BY city, country, age_group, email_provider) < 5
+                  THEN '****' ELSE country END AS country FROM a)
+SELECT id, city, country, age_group, email_provider FROM b
+QUALIFY count(*) OVER (PARTITION BY city, country, age_group, email_provider) >= 5"""

@@ -31,6 +31,11 @@ def as_of_date(as_of) -> Column:
     return F.lit(as_of)
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def email_provider(email) -> Column:
     """Text between the first and second '@' of the lower-cased address.
 

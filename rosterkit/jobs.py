@@ -19,9 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.operators import audit, fetch, identity, matching, profile, records, report
+from rosterkit.operators import audit, fetch, identity, matching, profile, records, report, versions
 from rosterkit.operators.numbering import assign_dense_ids
-from rosterkit.plans import prepare
+from rosterkit.operators.release import release_k_anonymous
+from rosterkit.plans import all_sources, every_run, prepare
 from rosterkit.plans.report import write_segment_report
 from rosterkit.session import output_path, work_path
 from rosterkit.sources import responses as resp
@@ -208,6 +209,21 @@ def prepare_persons_from_responses(spark: SparkSession, base_dir: str) -> DataFr
     return out.stored
 
 
+def prepare_persons_from_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stored table from typed record files and API responses together."""
+    recs, rs = _records(spark, base_dir), _responses(spark, base_dir)
+    landed = recs.select("landed_at").unionAll(rs.select("fetched_at"))
+    out = all_sources.prepare_persons_from_all_sources(
+        recs, rs, output_path(spark, "prepare_all_sources"), run_date(spark, landed, "landed_at"))
+    return out.stored
+
+
+def report_every_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The segment report of every fetch run; the last run's rows become the stored table."""
+    return every_run.report_every_run(
+        _runs(spark, base_dir), _responses(spark, base_dir), output_path(spark, "every_run")).reports
+
+
 def prepare_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the typed records into a stored table, then report on the written table."""
     recs, as_of = _records_as_of(spark, base_dir)
@@ -270,6 +286,35 @@ def small_segment_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.small_segment_groups(_persons(spark, base_dir))
 
 
+def release_k_anonymous_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A copy of the stored table in which at least five users share their clear-text fields."""
+    path = write_table(release_k_anonymous(_persons(spark, base_dir)), work_path(spark, "released_persons"))
+    return spark.read.parquet(path)
+
+
+# ---- versions of the stored table -------------------------------------------------------
+
+def _versions(spark, base_dir):
+    return read_table(spark, base_dir, "version_log"), read_table(spark, base_dir, "versioned_persons")
+
+
+def stored_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.stored_table_versions(*_versions(spark, base_dir))
+
+
+def stored_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return versions.stored_version_changes(*_versions(spark, base_dir))
+
+
+def distinct_values_over_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimates from the sketches that are kept with every version."""
+    log, rows = _versions(spark, base_dir)
+    path = write_table(versions.version_sketches(rows), work_path(spark, "version_sketches"))
+    return versions.distinct_values_over_versions(log, spark.read.parquet(path))
+
+
+# ---- spelling -------------------------------------------------------------------------
+
 def country_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.spelling_variants(_persons(spark, base_dir), "country")
 

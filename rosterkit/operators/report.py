@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions.masking import age_start
 from rosterkit.functions.stats import percent_half_up
+from rosterkit.session import checkpointed
 
 DEFAULT_PROVIDER = "gmail.com"
 DEFAULT_COUNTRY = "Germany"
@@ -162,6 +163,36 @@ def segment_summary(persons: DataFrame, provider: str = DEFAULT_PROVIDER,
                                 top, two_digit_age_start)
 
 
+def segment_summary_per(persons: DataFrame, by: str, provider: str = DEFAULT_PROVIDER,
+                        country: str = DEFAULT_COUNTRY, min_age: int = 60, top: int = 3) -> DataFrame:
+    """``segment_summary`` for every value of the column ``by`` at once, from one scan."""
+    flag = is_provider(provider)
+    pre = checkpointed(persons.select(
+        by, flag.alias("is_provider"), F.when(flag, F.col("country")).alias("country"),
+        F.when(flag, F.col("age_group")).alias("age_group"))
+        .groupBy(by, "is_provider", "country", "age_group").agg(F.count(F.lit(1)).alias("n")))
+    in_country = F.col("is_provider") & F.coalesce(F.col("country") == F.lit(country), F.lit(False))
+    senior = F.col("is_provider") & F.coalesce(age_start("age_group") >= F.lit(min_age), F.lit(False))
+    sums = pre.groupBy(by).agg(
+        F.sum("n").alias("total_users"),
+        F.coalesce(F.sum(F.when(in_country, F.col("n"))), F.lit(0)).alias("_segment"),
+        F.coalesce(F.sum(F.when(senior, F.col("n"))), F.lit(0)).alias("senior_users"))
+
+    def packed(items: DataFrame, label: str, order_sql: str, name: str) -> DataFrame:
+        item = F.concat(F.col(label), F.lit(":"), F.col("users").cast("string"))
+        return items.withColumn("_item", item).groupBy(by).agg(
+            F.expr(f"listagg(_item, '; ') WITHIN GROUP (ORDER BY {order_sql})").alias(name))
+
+    def users(column: str) -> DataFrame:
+        return pre.filter("is_provider").groupBy(by, column).agg(F.sum("n").alias("users"))
+
+    tops = packed(rank_countries(users("country"), top, [by]), "country", "rank, country", "top_countries")
+    ages = packed(users("age_group"), "age_group", "age_group", "age_distribution")
+    return sums.join(tops, by, "left").join(ages, by, "left").select(
+        by, "total_users", percent_half_up("_segment", "total_users").alias("segment_percentage"),
+        "top_countries", "senior_users", "age_distribution")
+
+
 def provider_country_share(persons: DataFrame) -> DataFrame:
     """Users and share of all rows for every (provider, country) pair, NULLs as groups."""
     pairs = persons.groupBy("email_provider", "country").agg(F.count(F.lit(1)).alias("users"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions.cleaning import NON_DIGIT_PATTERN, capitalize
 from rosterkit.functions.validation import date_ok, email_ok
-from rosterkit.schema import REQUIRED_ADDRESS_FIELDS, REQUIRED_FIELDS
+from rosterkit.schema import ADDRESS_TYPE, PERSON_RECORDS, REQUIRED_ADDRESS_FIELDS, REQUIRED_FIELDS
 
 # Order in which records of the landed responses are taken: first wins.
 RESPONSE_ORDER = ["run_id", "chunk_no", "fetched_at", "response_id", "position"]
@@ -82,3 +82,40 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.when(ok, F.try_element_at("_addr", F.lit("city"))).alias("city"),
         F.when(ok, F.try_element_at("_addr", F.lit("country"))).alias("country"),
         F.when(ok, identity).alias("_identity"))
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` and ``fields``, the record as the fields of a typed record.
+
+    Fields are read by their exact names; absent and null give NULL, and so does the record's
+    own ``id``, which may be anything.  Rejected are elements that aren't objects, records that
+    repeat a key at any level, and those with a value of the wrong JSON type.
+    """
+    rec = F.col("record")
+    numbers = ["BIGINT", "DOUBLE", "FLOAT", "DECIMAL"]
+    kinds = {"string": ["STRING"], "bigint": ["BIGINT"], "double": numbers}
+    own = [f for f in PERSON_RECORDS.fields if f.name in
+           ("firstname", "lastname", "email", "phone", "birthday", "gender", "website", "image")]
+    v = F.col("_value")
+
+    def wrong(path: str, types: list[str]) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
+        return F.coalesce(~F.regexp_extract(kind, "^[A-Z]+", 0).isin("VOID", *types), F.lit(False))
+
+    checks = [wrong("address", ["OBJECT"])]
+    checks += [wrong(f.name, ["STRING"]) for f in own]
+    checks += [wrong(f"address.{f.name}", kinds[f.dataType.simpleString()]) for f in ADDRESS_TYPE.fields]
+    reason = (F.when(F.json_object_keys(rec).isNull(), F.lit("not_object"))
+              .when(v.isNull(), F.lit("duplicate_key"))
+              .when(reduce(lambda a, b: a | b, checks), F.lit("wrong_type")))
+
+    def value(path: str, kind: str) -> Column:
+        return F.try_variant_get(v, f"$.{path}", kind)
+
+    address = F.struct(*[value(f"address.{f.name}", f.dataType.simpleString()).alias(f.name)
+                         for f in ADDRESS_TYPE.fields])
+    has_address = F.schema_of_variant(value("address", "variant")).startswith("OBJECT")
+    fields = F.struct(F.lit(None).cast("long").alias("id"), *[value(f.name, "string").alias(f.name) for f in own],
+                      F.when(has_address, address).alias("address"))
+    return (records.withColumn("_value", F.try_parse_json(rec)).withColumn("reject_reason", reason)
+            .withColumn("fields", F.when(F.col("reject_reason").isNull(), fields)).drop("_value"))

@@ -48,10 +48,11 @@ class PreparedTables:
     stage_counts: DataFrame
 
 
-def stored_select(numbered: DataFrame, as_of, token: str) -> DataFrame:
+def stored_select(numbered: DataFrame, as_of, token: str, keep=()) -> DataFrame:
+    """The stored columns of numbered unique rows, after the columns in ``keep``."""
     cols = anonymized_columns(F.col("email"), F.col("city"), F.col("country"),
                               F.col("birthday"), as_of, token)
-    return numbered.select(F.col("id").cast("long").alias("id"), *cols).select(*STORED_COLUMNS)
+    return numbered.select(*keep, F.col("id").cast("long").alias("id"), *cols).select(*keep, *STORED_COLUMNS)
 
 
 def unique_record_rows(records: DataFrame) -> DataFrame:
@@ -144,11 +145,11 @@ def response_record_rows(responses: DataFrame) -> DataFrame:
     return parse_records(envelope_records(responses))
 
 
-def unique_response_rows(parsed: DataFrame) -> DataFrame:
-    """The first kept record of each identity in response order."""
+def unique_response_rows(parsed: DataFrame, within=()) -> DataFrame:
+    """The first kept record of each identity in response order, per value of ``within``."""
     kept = parsed.filter(F.col("reject_reason").isNull())
     order = F.struct(*[F.col(c) for c in RESPONSE_ORDER])
-    first = kept.groupBy(IDENTITY).agg(
+    first = kept.groupBy(*within, IDENTITY).agg(
         F.min(F.struct(order.alias("o"), "email", "birthday", "city", "country")).alias("_f"))
     return first.select(*[F.col(f"_f.o.{c}").alias(c) for c in RESPONSE_ORDER],
                         *[F.col(f"_f.{c}").alias(c) for c in ["email", "birthday", "city", "country"]])

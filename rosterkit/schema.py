@@ -102,10 +102,20 @@ REPORT_SEGMENTS = T.StructType([
     T.StructField("top_n", T.IntegerType()),
 ])
 
+VERSION_LOG = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+VERSIONED_PERSONS = T.StructType([T.StructField("version_id", T.LongType())] + PERSONS.fields)
+
 TABLE_SCHEMAS = {
     "person_records": PERSON_RECORDS,
     "api_responses": API_RESPONSES,
     "fetch_runs": FETCH_RUNS,
     "persons": PERSONS,
     "report_segments": REPORT_SEGMENTS,
+    "version_log": VERSION_LOG,
+    "versioned_persons": VERSIONED_PERSONS,
 }

@@ -7,7 +7,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["person_records", "api_responses", "fetch_runs", "persons", "report_segments"]
+TABLES = ["person_records", "api_responses", "fetch_runs", "persons", "report_segments",
+          "version_log", "versioned_persons"]
 
 
 def duck(base_dir: str):

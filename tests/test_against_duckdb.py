@@ -64,6 +64,9 @@ CASES = {
     "run_fetch_summary": sql.RUN_FETCH_SUMMARY,
     "malformed_responses": sql.MALFORMED_RESPONSES,
     "short_responses": sql.SHORT_RESPONSES,
+    "stored_table_versions": sql.STORED_TABLE_VERSIONS,
+    "stored_version_changes": sql.STORED_VERSION_CHANGES,
+    "release_k_anonymous_persons": sql.RELEASE_K_ANONYMOUS_PERSONS,
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
