@@ -13,27 +13,43 @@ number of its least filled sequences, and no task ever holds more than its own g
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from functools import lru_cache
-from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rosterkit.llm.text_columns import BoundedCache, slices
+from rosterkit.llm.text_columns import slices
+from rosterkit.llm.token_ids import vocabulary_pieces
 from rosterkit.session import work_path
 
 GROUP_ROWS = 250_000  # pieces packed by one task
 HANDED_UP = 32  # least filled sequences of a group that go up the tree
 FAN_IN = 8
-#: Pieces at whose ends the byte-level pre-tokenizer always splits.
-_CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for Python, but not for the tokenizer
+#: How the byte-level pre-tokenizer splits a text.
+_PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Outside these blocks, letters were added to Unicode lately, which not all libraries know.
+_RECENT = re.compile("[^\x00-\u052f\u2000-\u20ff]")
+
+
+def _ranked_encoding(content: str) -> tiktoken.Encoding | None:
+    """A faster encoder of the same ids for a vocabulary numbered in the order of its merges."""
+    model = json.loads(content)["model"]
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    tokenizer = Tokenizer.from_str(content)
+    special = set(tokenizer.get_added_tokens_decoder())
+    pieces = vocabulary_pieces(tokenizer).to_pylist()
+    return tiktoken.Encoding("ranked", pat_str=_PRE_TOKENS, special_tokens={}, mergeable_ranks={
+        piece: i for i, piece in enumerate(pieces) if i not in special})
 
 
 @lru_cache(1)  # a Python worker runs many tasks
@@ -47,24 +63,15 @@ def _ids(content: str):
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def chunk(text: str) -> bytes:
-        word = text.rstrip(punctuation)
-        if word != text and word[-1:].isalpha():  # marks after a letter are a pre-token
-            return known[word] + known[text[len(word):]]
-        if text[text[0] == " ":].isalpha():  # one pre-token, so only merges are left to do
-            return np.array([t.id for t in merge(text.encode().decode("latin-1").translate(letters))],
-                            "<u4").tobytes()
-        return encode(text)
-
-    known, merge = BoundedCache(chunk), tokenizer.model.tokenize
-    # the vocabulary writes each byte as one printable letter
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
+    ranked = _ranked_encoding(content)
 
     def ids(text: str) -> bytes:
-        if _SEPARATORS.search(text) or any(s in text for s in special):
+        if ranked is None or any(s in text for s in special) or not text.isascii() and _RECENT.search(text):
+            return encode(text)
+        try:
+            return ranked.encode_to_numpy(text).astype("<u4").tobytes()
+        except ValueError:  # its pattern can't match hundreds of thousands of white space characters
             return encode(text)
-        return b"".join(map(known.__getitem__, _CHUNK.findall(text)))
 
     return ids
 
