@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from rosterkit.llm.text_columns import slices
 from rosterkit.session import work_path
 
-SLICE_BYTES = 16 << 20  # text whose words are numbered together
+SLICE_BYTES = 12 << 20  # text whose words are numbered together
 SLICE_IDS = 1 << 20  # ids decoded together
 #: White space as Unicode defines it; Python's \s has four characters more.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -68,8 +68,19 @@ def _pack(data: bytes) -> bytes:
     return zstandard.compress(data, 3)
 
 
+def _pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed unsigned 32-bit numbers: all their lowest bytes first, which compress best."""
+    return _pack(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes())
+
+
 def _numbers(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), "<u4")
+    columns = np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1)
+    return np.ascontiguousarray(columns.T).view("<u4").ravel()
+
+
+def _free_memory() -> None:
+    """Return what Arrow keeps for later to the system: other Python workers may need it."""
+    pa.default_memory_pool().release_unused()
 
 
 def numbered_words(docs: DataFrame, tokenizer_file: str, buckets: int) -> DataFrame:
@@ -89,12 +100,12 @@ def numbered_words(docs: DataFrame, tokenizer_file: str, buckets: int) -> DataFr
             known: defaultdict[str, int] = defaultdict()
             known.default_factory = known.__len__  # a new word gets the next number
             texts = [np.fromiter(map(known.__getitem__, split(t or "")), "<u4")
-                     for t in part.column("text").to_pylist()]
+                     for t in (text.as_py() for text in part.column("text"))]
             bucket_of = np.fromiter((zlib.crc32(w.encode()) % buckets for w in known), "<u4", len(known))
             by_bucket: dict[int, list[str]] = defaultdict(list)
             for word, bucket in zip(known, bucket_of.tolist()):
                 by_bucket[bucket].append(word)
-            rows = [(-1, _pack(np.concatenate(texts).tobytes()), _pack(bucket_of.tobytes()))]
+            rows = [(-1, _pack_numbers(np.concatenate(texts)), _pack_numbers(bucket_of))]
             rows += [(b, _pack(json.dumps(words).encode()), None) for b, words in by_bucket.items()]
             bucket, data, of = zip(*rows)
             ends = pa.array([0] + [len(texts)] * len(rows), pa.int32())
@@ -104,6 +115,8 @@ def numbered_words(docs: DataFrame, tokenizer_file: str, buckets: int) -> DataFr
                  pa.ListArray.from_arrays(ends, part.column("doc_id")),
                  pa.ListArray.from_arrays(ends, pa.array([len(t) for t in texts], pa.int32()))],
                 ["slice", "bucket", "data", "bucket_of", "doc_id", "n_words"])
+            del known, texts, by_bucket, bucket_of
+            _free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"slice long, bucket int, data binary, bucket_of binary, doc_id array<{kind}>, n_words array<int>")
@@ -143,8 +156,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 if word not in known:
                     known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
             ids = [known[word] for word in own]
-            out.append((_pack(b"".join(ids)), _pack(np.array([len(i) // 4 for i in ids], "<u4").tobytes())))
+            out.append((_pack_numbers(np.frombuffer(b"".join(ids), "<u4")),
+                        _pack_numbers(np.array([len(i) // 4 for i in ids]))))
         ids, sizes = zip(*out)
+        _free_memory()
         return pa.table({"slice": words.column("slice"), "bucket": words.column("bucket"),
                          "ids": pa.array(ids, pa.binary()), "sizes": pa.array(sizes, pa.binary())})
 
@@ -155,12 +170,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         parts = {c: np.concatenate([np.zeros(0, "<u4"), *map(_numbers, words.column(c).to_pylist())])
                  for c in ("ids", "sizes")}
         ends = np.concatenate([[0], np.cumsum(parts["sizes"], dtype=np.int64)])
-        place = np.empty(len(at), np.int64)
+        place = np.empty(len(at), np.int32)
         place[at] = np.arange(len(at))
         used = place[_numbers(row["data"])]
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(parts["ids"].view("<i4")))
         ids = lists.take(pa.array(used)).flatten()
         before = np.concatenate([[0], np.cumsum(parts["sizes"][used], dtype=np.int64)])
+        _free_memory()
         text_ends = before[np.concatenate([[0], np.cumsum(row["n_words"], dtype=np.int64)])]
         return pa.table({"doc_id": texts.column("doc_id").combine_chunks().flatten(),
                          "ids": pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), ids)})
