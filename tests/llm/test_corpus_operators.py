@@ -166,9 +166,9 @@ def test_page_text(spark):
 def test_archive_audit_finds_each_kind_of_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", "x" * i) for i in range(300)],
                                   "page_id long, url string, html string")
-    index = archive_audit.warc_index(pages, 100)
+    index = archive_audit.warc_index(pages)
     altered = index.filter("page_id != 7").selectExpr(
-        "file", "start", "length", "page_id", "if(page_id = 9, 'damaged', digest) as digest")
+        "file", "place", "start", "length", "page_id", "if(page_id = 9, 'damaged', digest) as digest")
     found = {r["page_id"]: r["damage"] for r in archive_audit.locate_damage(index, altered).collect()}
     assert found == {7: "missing", 9: "altered"}
     assert archive_audit.locate_damage(index, index).count() == 0
