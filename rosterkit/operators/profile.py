@@ -68,7 +68,9 @@ def profile_records(persons: DataFrame, top: int = 5) -> DataFrame:
     """
     counts = value_counts(persons)
     col, value, n = F.col("column"), F.col("value"), F.col("n")
-    order = Window.partitionBy("column").orderBy(value.isNull(), n.desc(), value.asc())
+    # Cities are only counted, so each is put alone instead of sorting all of them in one task.
+    order = Window.partitionBy("column", F.when(col == "city", value)).orderBy(
+        value.isNull(), n.desc(), value.asc())
     ranked = counts.withColumn("_pos", F.row_number().over(order))
 
     def item(metric, keep):

@@ -138,7 +138,7 @@ def test_null_country_ranks_but_vanishes_from_packed_text(spark):
     rows.append(person(5, provider="other.example", country="Y"))
     df = persons_df(spark, rows)
     tops = {r.country: (r.rank, r.position) for r in report.top_countries(df).collect()}
-    assert tops == {None: (1, 2), "X": (2, 1)} or tops == {None: (1, 1), "X": (2, 2)}
+    assert tops == {None: (1, 1), "X": (2, 2)}
     packed = report.packed_strings(df).first()
     assert packed.top_countries == "X:1"
     assert packed.age_distribution == "[30-39]:4"
