@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 4 << 20  # text handled at once, so memory doesn't grow with the batch
-_WORD_BYTES = bytes(
+WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
     for c in range(256))
 
@@ -43,7 +43,7 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 def split_words(text: bytes) -> list[bytes]:
     """The lower-cased words of a UTF-8 text, in order."""
-    return text.translate(_WORD_BYTES).split()
+    return text.translate(WORD_BYTES).split()
 
 
 class BoundedCache(dict):
