@@ -1,9 +1,10 @@
 """Shared pieces of the streaming jobs: file-stream sources and epoch-versioned sinks.
 
-Every micro-batch writes its output to a new version folder named by the batch id
-(plus a unique suffix, so a retried batch never collides with a half-written earlier
-attempt).  Readers take the newest committed version, so a consumer never sees a
-partially written batch and nothing is ever deleted.
+Every micro-batch writes its output to a new folder.  Whole results are versions named by the
+time of writing, and readers take the newest committed one.  Appended rows are in folders
+named by batch id and streaming query, so a batch that is written again counts once, while a
+query that starts anew over an old table adds to it.  A consumer never sees a partially
+written batch and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -32,29 +33,22 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def epoch_version(batch_id: int) -> str:
-    return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def write_epoch(df: DataFrame, table_path: str, batch_id: int) -> str:
-    """Write one micro-batch's output as a new version of ``table_path``."""
-    return write_table(df, f"{table_path.rstrip('/')}/v={epoch_version(batch_id)}")
-
-
 def read_latest(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     return read_current(spark, table_path, schema)
 
 
 def append_epoch(df: DataFrame, table_path: str, batch_id: int) -> str:
     """Append one micro-batch's rows as a batch folder of an append-only table."""
-    return write_table(df, f"{table_path.rstrip('/')}/batch={epoch_version(batch_id)}")
+    query = (df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "").replace("-", "")
+    name = f"{batch_id:012d}-{query}-{uuid.uuid4().hex[:8]}"
+    return write_table(df, f"{table_path.rstrip('/')}/batch={name}")
 
 
 def committed_batches(spark: SparkSession, table_path: str) -> list[str]:
-    """One committed folder per micro-batch id of an append-only table.
+    """One committed folder per micro-batch of each query that wrote an append-only table.
 
     A batch that failed after committing and was replayed on restart leaves two
-    folders with the same batch id; both hold the same rows (a replay reads the same
+    folders with the same batch and query id; both hold the same rows (a replay reads the same
     input), so the first committed one by name is taken and the other ignored.
     """
     fs, root, jvm = hadoop_fs(spark, table_path.rstrip("/"))
@@ -67,7 +61,7 @@ def committed_batches(spark: SparkSession, table_path: str) -> list[str]:
             continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
-        batch_id = name[len("batch="):].split("-", 1)[0]
+        batch_id = name.rsplit("-", 1)[0]  # all but the suffix of this attempt
         if batch_id not in chosen or name < chosen[batch_id]:
             chosen[batch_id] = name
     return [f"{table_path.rstrip('/')}/{chosen[b]}" for b in sorted(chosen)]

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterkit.schema import API_RESPONSES
 from rosterkit.sources.responses import OK, parsed_body
-from rosterkit.streaming.common import read_latest, table_stream, write_epoch
+from rosterkit.sources.sinks import write_version
+from rosterkit.streaming.common import read_latest, table_stream
 
 
 def chunk_state(responses: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def start(spark: SparkSession, source_dir: str, runs: DataFrame, sink_path: str,
     stream = table_stream(spark, source_dir, "api_responses", API_RESPONSES, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_epoch(summarize(batch, runs), sink_path, batch_id)
+        write_version(summarize(batch, runs), sink_path)
 
     writer = (chunk_state(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(write))

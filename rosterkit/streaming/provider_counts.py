@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterkit.schema import PERSONS
-from rosterkit.streaming.common import read_latest, table_stream, write_epoch
+from rosterkit.sources.sinks import write_version
+from rosterkit.streaming.common import read_latest, table_stream
 
 
 def provider_country_counts(persons: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def start(spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path:
     stream = table_stream(spark, source_dir, "persons", PERSONS, max_files_per_trigger)
     writer = (provider_country_counts(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: write_epoch(df, sink_path, batch_id)))
+              .foreachBatch(lambda df, batch_id: write_version(df, sink_path)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -121,6 +121,18 @@ def test_replayed_batch_is_read_once(spark):
     assert read_appended(spark, out).count() == 3
 
 
+def test_a_new_query_adds_to_the_table_of_an_old_one(spark):
+    _, files = _landing("person_records", 2)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, file in enumerate(files):  # each query starts again at batch 0
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        _land(folder, [file])
+        dedup.start(spark, folder, f"{out}/ch", f"{out}/c{i}").awaitTermination()
+    recs = read_table(spark, f"{data_root()}/sf0.01", "person_records")
+    assert (_rows(dedup.result(spark, f"{out}/ch"), ["record_seq", "email"])
+            == _rows(identity.dedup_keep_first(clean_records(recs)), ["record_seq", "email"]))
+
+
 def test_prepare_stream_on_empty_landing_gives_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
