@@ -5,8 +5,10 @@ share a bucket.  How many must agree is the same everywhere: as many as still le
 the threshold meet in some tree with the wanted recall (``prefix_depth``).
 
 In a bucket of few texts every two are a candidate pair, verified on the exact sets of n-grams.
-Texts that larger buckets connect are a family.  Every two texts of a family are compared as
-well, block by block, and only counts and one link for each text leave a block, so the rows
+In larger buckets the MinHash values of all trees tell first which texts can be similar at all, so
+that a passage which many different texts share brings none of them together.  Texts that are
+connected by such likeness are a family.  Every two texts of a family are compared on their exact
+sets, block by block, and only counts and one link for each text leave a block, so the rows
 grow with the texts of a family and not with its pairs.
 """
 
@@ -24,6 +26,8 @@ from rosterkit.operators.components import connected_components
 from rosterkit.session import work_path
 
 SMALL = 8  # texts of a bucket that are paired row by row; larger buckets make families
+SIGNATURE = 128  # MinHash values of a text, of which a byte each is kept; at least
+BLOCK_SIGNATURES = 20_000  # of a large bucket's block, about
 BLOCK_TEXTS, BLOCK_CHARS = 1000, 8_000_000  # of a family's block, about
 COMMON = 32  # texts that hold an n-gram which is counted by matrix product
 
@@ -49,7 +53,9 @@ def _minima(grams: np.ndarray, starts: np.ndarray, functions: int) -> np.ndarray
 
 
 def _sketches(docs: DataFrame, gram: int, trees: int, depth: int) -> DataFrame:
-    """doc_id, text_key (equal for equal word sequences), and each tree's bucket."""
+    """doc_id, text_key (equal for equal word sequences), each tree's bucket, and the signature."""
+    functions = max(SIGNATURE, trees * depth)
+
     def run(batches):
         cache = hash_cache()
         for part in slices(batches):
@@ -58,7 +64,8 @@ def _sketches(docs: DataFrame, gram: int, trees: int, depth: int) -> DataFrame:
             has = np.flatnonzero(np.diff(starts))
             if not len(has):
                 continue
-            minima = _minima(grams, starts[has], trees * depth).reshape(trees, depth, -1)
+            values = _minima(grams, starts[has], functions)
+            minima = values[:trees * depth].reshape(trees, depth, -1)
             buckets = np.repeat(np.arange(trees, dtype=np.uint64)[:, None], len(has), 1)
             for level in range(depth):
                 buckets = mix(buckets * np.uint64(0x100000001B3) + minima[:, level])
@@ -67,11 +74,52 @@ def _sketches(docs: DataFrame, gram: int, trees: int, depth: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, len(has) * trees + 1, trees, dtype=np.int32)),
                 pa.array(signed(np.ascontiguousarray(buckets.T)).ravel()))
+            signatures = [x.tobytes() for x in values.astype(np.uint8).T]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(has)), pa.array(keys, pa.binary()), lists],
-                ["doc_id", "text_key", "buckets"])
+                [part.column("doc_id").take(pa.array(has)), pa.array(keys, pa.binary()), lists,
+                 pa.array(signatures, pa.binary())], ["doc_id", "text_key", "buckets", "signature"])
+
+    return docs.mapInArrow(run, "doc_id long, text_key binary, buckets array<long>, signature binary")
+
+
+def alike(signatures: np.ndarray, least: float) -> np.ndarray:
+    """The first member of each one's group, if signatures of which a share ``least`` agrees are linked.
 
-    return docs.mapInArrow(run, "doc_id long, text_key binary, buckets array<long>")
+    Every text is compared with those not reached yet.  Copies are reached at once, so a large
+    group of them costs little more than reading it.
+    """
+    group, left = np.arange(len(signatures)), np.arange(len(signatures))
+    while len(left):
+        first, reached, left = left[0], [left[0]], left[1:]
+        while reached and len(left):
+            near = (signatures[left] == signatures[reached.pop()]).mean(1) >= least
+            group[left[near]] = first
+            reached.extend(left[near])
+            left = left[~near]
+    return group
+
+
+def _family_edges(large: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between texts of large buckets that can be similar, judged by their signatures.
+
+    ``large`` has rows (bucket, size, doc_id, signature).  A pair at ``threshold`` is told from its
+    signatures unless they agree by four standard deviations less than they should.
+    """
+    def screen(table: pa.Table) -> pa.Table:
+        docs = table.column("doc_id").to_numpy()
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(docs), -1)
+        slack = 4 * np.sqrt(threshold * (1 - threshold) / signatures.shape[1])
+        first = docs[alike(signatures, threshold - slack)]
+        linked = first != docs
+        return pa.table({"a": docs[linked], "b": first[linked]})
+
+    dealt = (large.withColumn("blocks", F.ceil(F.col("size") / BLOCK_SIGNATURES))
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .filter("blocks = 1 or other != block"))  # two blocks together cover each one's own pairs
+    return (dealt.select("bucket", "doc_id", "signature", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+            .groupBy("bucket", "low", "high").applyInArrow(screen, "a long, b long"))
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -136,7 +184,7 @@ def _linked(similar: np.ndarray) -> np.ndarray:
     return root
 
 
-def _family_links(members: DataFrame, gram: int, threshold: float) -> DataFrame:
+def _family_links(members: DataFrame, gram: int, threshold: float, folder: str) -> DataFrame:
     """For texts (family, doc_id, text): a text, one it is connected with, and its number of links.
 
     A text has a row for each two blocks in which it has links; their numbers add up.
@@ -157,9 +205,10 @@ def _family_links(members: DataFrame, gram: int, threshold: float) -> DataFrame:
         has = np.flatnonzero(n)
         return pa.table({"a": docs[has], "b": docs[_linked(similar)[has]], "n": n[has]})
 
-    blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.char_length("text")) / BLOCK_CHARS)).alias("blocks"))
-    dealt = (members.join(blocks, "family")
+    members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.char_length("text")) / BLOCK_CHARS)).alias("blocks")
+    ).write.parquet(f"{folder}/blocks")  # stored, so that Spark can split the join of a large family
+    dealt = (members.join(members.sparkSession.read.parquet(f"{folder}/blocks"), "family")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     return (dealt.select("family", "doc_id", "text", "block", F.least("block", "other").alias("low"),
@@ -171,18 +220,21 @@ def _all_links(texts: DataFrame, docs: DataFrame, gram: int, threshold: float, f
     """Rows (a, b, n): text a is connected with b; the n of a text add up to its similar texts."""
     spark = docs.sparkSession
     rows = texts.select("doc_id", F.explode("buckets").alias("bucket"))
-    (rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("least"))
+    (rows.groupBy("bucket").agg(F.count("*").alias("size"))
      .filter("size > 1").write.parquet(f"{folder}/buckets"))
     rows.join(spark.read.parquet(f"{folder}/buckets"), "bucket").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
-    large = met.filter(F.col("size") > SMALL)
-    connected_components(large.select(F.col("doc_id").alias("node")).distinct(), large, src="doc_id",
-                         dst="least", component="family").write.parquet(f"{folder}/families")
+    large = (met.filter(F.col("size") > SMALL).join(texts.select("doc_id", "buckets", "signature"), "doc_id")
+             .filter(F.array_contains("buckets", F.col("bucket"))))  # an id may have several texts
+    _family_edges(large, threshold).distinct().write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    connected_components(ends, edges, src="a", dst="b", component="family").write.parquet(f"{folder}/families")
     families = spark.read.parquet(f"{folder}/families")
     docs.join(families.withColumnRenamed("node", "doc_id"), "doc_id").select(
         "family", "doc_id", "text").write.parquet(f"{folder}/members")
-    inside = _family_links(spark.read.parquet(f"{folder}/members"), gram, threshold)
+    inside = _family_links(spark.read.parquet(f"{folder}/members"), gram, threshold, folder)
 
     pairs = (met.filter(F.col("size") <= SMALL).groupBy("bucket").agg(F.collect_list("doc_id").alias("docs"))
              .select(F.expr("inline(flatten(transform(docs, a -> transform(filter(docs, b -> b > a), "
@@ -214,7 +266,7 @@ def similar_text_classes(docs: DataFrame, gram: int = 5, threshold: float = 0.8,
     _sketches(docs, gram, trees, depth).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     texts = sketches.groupBy("text_key").agg(
-        F.min(F.struct("doc_id", "buckets")).alias("first"),
+        F.min(F.struct("doc_id", "buckets", "signature")).alias("first"),
         F.count_distinct("doc_id").alias("n_copies"))
     texts.select("text_key", "n_copies", "first.*").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
