@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.operators import audit, fetch, identity, matching, profile, records, report, versions
+from rosterkit.operators.name_matching import probable_duplicates
 from rosterkit.operators.numbering import assign_dense_ids
 from rosterkit.operators.release import release_k_anonymous
-from rosterkit.plans import all_sources, every_run, prepare
+from rosterkit.plans import all_sources, daily_load, every_run, one_per_person, prepare
 from rosterkit.plans.report import write_segment_report
 from rosterkit.session import output_path, work_path
 from rosterkit.sources import responses as resp
@@ -189,6 +190,11 @@ def person_match_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.match_clusters(unique.select("record_seq", "email", "phone"))
 
 
+def probable_duplicate_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People stored twice because of a mistyped name or changed contact data."""
+    return probable_duplicates(identity.dedup_keep_first(_cleaned(spark, base_dir)))
+
+
 def surrogate_id(spark: SparkSession, base_dir: str) -> DataFrame:
     unique = prepare.unique_record_rows(_records(spark, base_dir)).select("record_seq")
     return assign_dense_ids(unique, ["record_seq"], 1).select("record_seq", "id")
@@ -218,6 +224,17 @@ def prepare_persons_from_all_sources(spark: SparkSession, base_dir: str) -> Data
     return out.stored
 
 
+def prepare_one_row_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stored row per person, made from the latest of the person's records."""
+    recs, as_of = _records_as_of(spark, base_dir)
+    return one_per_person.prepare_one_row_per_person(recs, output_path(spark, "one_per_person"), as_of).stored
+
+
+def append_new_persons_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People in the order of the days on which they first landed; a later run adds later days."""
+    return daily_load.append_new_persons(_records(spark, base_dir), output_path(spark, "daily_load"))
+
+
 def report_every_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The segment report of every fetch run; the last run's rows become the stored table."""
     return every_run.report_every_run(

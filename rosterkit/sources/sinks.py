@@ -50,23 +50,22 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def current_version_path(spark: SparkSession, table_path: str) -> str:
-    """Path of the newest committed version of a versioned table."""
+def committed_folders(spark: SparkSession, table_path: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Names of the table's folders whose write was committed, in order; none if there is no table."""
     fs, root, jvm = hadoop_fs(spark, table_path.rstrip("/"))
     if not fs.exists(root):
-        raise FileNotFoundError(table_path)
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or name > best:
-            best = name
-    if best is None:
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return sorted(path.getName() for path in folders if path.getName().startswith(prefix)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+
+
+def current_version_path(spark: SparkSession, table_path: str) -> str:
+    """Path of the newest committed version of a versioned table."""
+    committed = committed_folders(spark, table_path)
+    if not committed:
         raise FileNotFoundError(f"no committed version under {table_path}")
-    return f"{table_path.rstrip('/')}/{best}"
+    return f"{table_path.rstrip('/')}/{committed[-1]}"
 
 
 def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
