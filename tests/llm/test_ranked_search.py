@@ -72,3 +72,10 @@ def test_repeated_rows_and_missing_ids(spark):
     rows = ranked_search.search(ranked_search.build_index(docs), spark.createDataFrame(
         [(1, "a"), (1, "A")], "item_id long, text string")).collect()
     assert [(r["rank"], r["doc_id"]) for r in sorted(rows, key=lambda r: r["rank"])] == [(1, None), (2, 5), (3, 5)]
+
+
+def test_slices_are_written_and_read_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SLICE_BYTES", 1000)
+    docs = spark.createDataFrame([(i, f"word{i} " * 100) for i in range(20)], "doc_id long, text string").coalesce(1)
+    index = ranked_search.build_index(docs)
+    assert 5 < index.slices.count() == len(index.slices.inputFiles())
