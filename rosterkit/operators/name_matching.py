@@ -22,21 +22,21 @@ def _without_each_character(name: str, make) -> Column:
 
 
 def _entries() -> Column:
-    """Where a (first, last) name is looked up: ``kind`` 0 among names of the same length, 1 as the
-    shorter name and 2 as the longer one."""
-    def entry(place: Column, first, last, kind: int) -> Column:
-        return F.struct(place.cast("int").alias("place"), F.struct(
-            F.col(first).alias("f") if isinstance(first, str) else first.alias("f"),
-            F.col(last).alias("l") if isinstance(last, str) else last.alias("l")).alias("names"),
-            F.lit(kind).alias("kind"))
-
-    none = F.lit(0)
+    """Where a (first, last) name is looked up among people born on the same day.
+
+    ``place`` is 0 for the whole name, else the position of the character left out, negative in the
+    last name.  ``names`` is a 128-bit digest of the birthday and what is left of the names, since
+    there are many entries for each name and the texts would be most of their size.
+    """
+    def entry(place: Column, first, last) -> Column:
+        text = F.concat_ws(" ", "day", F.char_length(first), first, last)
+        return F.struct(place.cast("int").alias("place"), F.unhex(F.md5(text.cast("binary"))).alias("names"))
+
+    first, last = F.col("first"), F.col("last")
     return F.concat(
-        F.array(entry(none, "first", "last", 1)),
-        _without_each_character("first", lambda i, rest: entry(i, rest, "last", 0)),
-        _without_each_character("last", lambda i, rest: entry(-i, "first", rest, 0)),
-        _without_each_character("first", lambda i, rest: entry(none, rest, "last", 2)),
-        _without_each_character("last", lambda i, rest: entry(none, "first", rest, 2)))
+        F.array(entry(F.lit(0), first, last)),
+        _without_each_character("first", lambda i, rest: entry(i, rest, last)),
+        _without_each_character("last", lambda i, rest: entry(-i, first, rest)))
 
 
 def probable_duplicates(unique: DataFrame) -> DataFrame:
@@ -50,14 +50,16 @@ def probable_duplicates(unique: DataFrame) -> DataFrame:
         "record_seq", F.transform(F.split("birthday", "-"), lambda part: part.cast("int")).alias("born"),
         F.trim(F.lower("firstname")).alias("first"), F.trim(F.lower("lastname")).alias("last")))
     names = checkpointed(rows.groupBy(*key).agg(F.min("record_seq").alias("same")))
-    listed = names.select("born", "same", F.explode(_entries()).alias("e")).select("born", "same", "e.*")
-    met = Window.partitionBy("born", "place", "names")
-    seq, kind = F.col("same"), F.col("kind")
-    found = (F.when(kind == 0, F.min(F.when(kind == 0, seq)).over(met))
-             .when(kind == 1, F.min(F.when(kind == 2, seq)).over(met))
-             .otherwise(F.min(F.when(kind == 1, seq)).over(met)))
-    near = listed.select("same", found.alias("near")).groupBy("same").agg(F.min("near").alias("near"))
-    earliest = checkpointed(names.join(near, "same").select(*key, "same", F.least("same", "near").alias("earliest")))
+    listed = names.withColumn("day", F.array_join(F.col("born").cast("array<string>"), "-")).select(
+        "same", F.explode(_entries()).alias("e")).select("same", "e.*")
+    met, met_there = Window.partitionBy("names"), Window.partitionBy("names", "place")
+    seq, whole = F.col("same"), F.col("place") == 0
+    found = F.when(whole, F.min(F.when(~whole, seq)).over(met)).otherwise(
+        F.least(F.min(F.when(whole, seq)).over(met), F.min(seq).over(met_there)))
+    near = (listed.select("same", found.alias("near")).filter("near < same")
+            .groupBy("same").agg(F.min("near").alias("near")))
+    earliest = checkpointed(names.join(near, "same", "left").select(
+        *key, "same", F.least("same", "near").alias("earliest")))
     return rows.join(earliest, key).filter(F.col("earliest") < F.col("record_seq")).select(
         "record_seq", F.col("earliest").alias("earlier_record_seq"),
         F.when(F.col("earliest") == F.col("same"), 0).otherwise(1).alias("distance"))

@@ -4,11 +4,12 @@ import datetime as dt
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterkit import jobs
 from rosterkit.operators.identity import dedup_keep_first
 from rosterkit.operators.matching import match_clusters
-from rosterkit.operators.name_matching import probable_duplicates
+from rosterkit.operators.name_matching import _entries, probable_duplicates
 from rosterkit.operators.records import clean_records
 from rosterkit.plans.daily_load import append_new_persons
 from rosterkit.plans.one_per_person import prepare_one_row_per_person
@@ -55,6 +56,13 @@ def test_names_one_character_apart_are_found(spark):
     assert probable_duplicates(unique.limit(0)).count() == 0
 
 
+def test_a_name_is_looked_up_once_for_each_character_and_once_whole(spark):
+    name = spark.createDataFrame([("1990-1-5", "anna", "lee")], "day string, first string, last string")
+    entries = name.select(F.explode(_entries()).alias("e")).select("e.*").collect()
+    assert sorted(e.place for e in entries) == [-3, -2, -1, 0, 1, 2, 3, 4]
+    assert {len(e.names) for e in entries} == {16}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_probable_duplicates_of_given_people(spark, dataset):
     base = f"{data_root()}/{dataset}"
