@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.operators.identity import (
@@ -160,16 +160,18 @@ def response_stage_counts(responses: DataFrame) -> DataFrame:
 
     fetched = records in the distinct successful data arrays; valid = records passing
     validation; cleaned = valid records whose names and phone are strings; unique =
-    first records of their identity; duplicates = cleaned - unique.
+    first records of their identity; duplicates = cleaned - unique.  Bodies are parsed once.
     """
-    parsed = response_record_rows(responses)
+    groups = response_record_rows(responses).groupBy("reject_reason", IDENTITY).agg(F.count(F.lit(1)).alias("n"))
+    kept = F.col("reject_reason").isNull()
     cleaning = F.col("reject_reason").isin("bad_name", "bad_phone")
-    counts = parsed.agg(
-        F.count(F.lit(1)).alias("fetched"),
-        F.count_if(F.col("reject_reason").isNull() | cleaning).alias("valid"),
-        F.count_if(F.col("reject_reason").isNull()).alias("cleaned"))
-    unique = unique_response_rows(parsed).agg(F.count(F.lit(1)).alias("unique"))
-    return _stage_row(counts.crossJoin(unique))
+
+    def records(which) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+
+    return _stage_row(groups.agg(
+        records(F.lit(True)).alias("fetched"), records(kept | cleaning).alias("valid"),
+        records(kept).alias("cleaned"), F.count_if(kept).alias("unique")))
 
 
 def stored_rows_from_responses(responses: DataFrame, as_of=None, start_id: int = 1,
