@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from rosterkit.plans.all_sources import prepare_persons_from_all_sources
 from rosterkit.schema import API_RESPONSES, PERSON_RECORDS
-from rosterkit.session import checkpointed
+from rosterkit.session import checkpointed, work_path
 from rosterkit.sources.responses import bodies_without_records, landed_elements
 from rosterkit.sources.sinks import new_version, write_version
 
@@ -109,19 +109,23 @@ def erase_persons(records: DataFrame, responses: DataFrame, requests: DataFrame,
     records_path = write_version(records.withColumn("_email", comparable_email("email")).join(
         wanted, "_email", "left_anti").select(records.columns), f"{out}/person_records", version)
 
-    searched = checkpointed(searchable_elements(responses))
+    folder = work_path(spark, "searched-elements")
+    searchable_elements(responses).write.parquet(folder)
+    searched = spark.read.parquet(folder)
     unsearched = write_version(bodies_without_records(searched), f"{out}/unsearched_bodies", version)
-    place = ["response_id", "position"]
-    hits = searched.select(*place, F.explode("emails").alias("_email")).join(wanted, "_email").select(
-        *place, F.lit(True).alias("_hit")).distinct()
-    elements = checkpointed(searched.filter(F.col("reason").isNull()).join(hits, place, "left").select(
-        *place, "record", "is_record", F.col("_hit").isNotNull().alias("erased")))
-    bodies = elements.groupBy(F.col("response_id").alias("place")).agg(
+    changed = checkpointed(  # where the erased records of a response are; the records stay where they are
+        searched.select("response_id", "position", F.explode("emails").alias("_email")).join(wanted, "_email")
+        .groupBy("response_id").agg(F.collect_set("position").alias("_gone")))
+
+    def elements(how: str) -> DataFrame:
+        return searched.filter(F.col("reason").isNull()).join(changed, "response_id", how).select(
+            "response_id", "position", "record", "is_record",
+            F.coalesce(F.array_contains("_gone", F.col("position")), F.lit(False)).alias("erased"))
+
+    bodies = elements("left").groupBy(F.col("response_id").alias("place")).agg(
         F.count_if("erased").alias("erased"), F.count_if(F.col("is_record") & ~F.col("erased")).alias("kept"))
-    changed = checkpointed(elements.filter("erased").select("response_id").distinct())
     untouched = responses.join(changed, "response_id", "left_anti").select(responses.columns)
-    rewritten = _without_records(responses.join(changed, "response_id", "left_semi"),
-                                 elements.join(changed, "response_id", "left_semi"))
+    rewritten = _without_records(responses.join(changed, "response_id", "left_semi"), elements("inner"))
     responses_path = write_version(untouched.unionByName(rewritten), f"{out}/api_responses", version)
 
     places = write_version(_places("file", files).unionByName(_places("response", bodies)), f"{out}/erased", version)
