@@ -71,6 +71,29 @@ def test_repeated_passages_are_found_behind_a_common_phrase(spark):
     assert found == {(i, i + 20) for i in range(20)}
 
 
+def test_every_two_holders_of_a_passage_are_linked(spark):
+    """Made-up texts: 60 hold one of two halves of a long passage or all of it, among copies and edits."""
+    passage = words(120, 901)
+    parts = [passage[:60], passage[60:], passage]
+    texts = [words(20, i) + parts[i % 3] + words(20, 100 + i) for i in range(60)]
+    edited = words(110, 902)
+    texts += [words(20, 200 + i) + edited[:18 * i + 18] + [f"x{i}"] + edited[18 * i + 19:] for i in range(5)]
+    texts += [texts[2], texts[5]]
+    rows = repeated_passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in rows if r["doc_id"] > 64} == {(65, 2), (66, 5)}
+    edits = {(r["first_doc_id"], r["doc_id"]) for r in rows if 60 <= r["doc_id"] <= 64}
+    assert edits == {(a, b) for b in range(60, 65) for a in range(60, b)}
+    held = {}
+    for r in rows:
+        held.setdefault(r["doc_id"], []).append((r["first_doc_id"], r["first_start"], r["first_end"]))
+        held.setdefault(r["first_doc_id"], []).append((r["first_doc_id"], r["first_start"], r["first_end"]))
+
+    def linked(a, b):
+        return any(x[0] == y[0] and min(x[2], y[2]) - max(x[1], y[1]) > 200 for x in held[a] for y in held[b])
+
+    assert all(linked(a, b) == ({a % 3, b % 3} != {0, 1}) for b in range(60) for a in range(b))
+
+
 def test_compact_windows_match_their_definition():
     values = np.random.default_rng(1).permutation(300).astype(np.uint64) + np.uint64(1)
     values[[0, 120, 299]] = 0
